@@ -3,10 +3,13 @@ independent engine (DuckDB) over the same tables registered as views.
 
 Each statement lives in a ``.sql`` file beside the plan it describes. Some take
 small fragments (date bounds, the keyword test) filled in with ``str.format``.
+Date bounds are either fixed dates or SQL expressions (:class:`Expr`), so a
+default that the jobs derive from the data can be derived the same way in SQL.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from pathlib import Path
 
 from fleetledger.functions import dates
@@ -15,6 +18,24 @@ from fleetledger.functions.text import ASCII_LOWER, ASCII_UPPER, FINE_KEYWORD
 _HERE = Path(__file__).parent
 
 
+@dataclass(frozen=True)
+class Expr:
+    """A date-valued SQL expression."""
+
+    sql: str
+
+
+# The last business date in payments, and the first.
+LAST_PAYMENT_DATE = Expr("(SELECT CAST(max(created_utc) + INTERVAL 3 HOUR AS DATE) FROM payments)")
+FIRST_PAYMENT_DATE = Expr("(SELECT CAST(min(created_utc) + INTERVAL 3 HOUR AS DATE) FROM payments)")
+
+
+def _date(value) -> str:
+    if isinstance(value, Expr):
+        return value.sql
+    return f"DATE '{dates.iso(value)}'"
+
+
 def load(name: str, **fragments: str) -> str:
     text = (_HERE / f"{name}.sql").read_text(encoding="utf-8")
     return text.format(**fragments) if fragments else text
@@ -31,23 +52,110 @@ def fine_test(fold: str = "ascii", column: str = "comment") -> str:
 def business_range(ds=None, de=None, column: str = "created_utc") -> str:
     parts = [f"{column} IS NOT NULL"]
     if ds is not None:
-        parts.append(f"{column} >= TIMESTAMP '{dates.iso(ds)} 00:00:00' - INTERVAL 3 HOUR")
+        parts.append(f"{column} >= CAST({_date(ds)} AS TIMESTAMP) - INTERVAL 3 HOUR")
     if de is not None:
-        parts.append(f"{column} < TIMESTAMP '{dates.iso(de)} 00:00:00' - INTERVAL 3 HOUR")
+        parts.append(f"{column} < CAST({_date(de)} AS TIMESTAMP) - INTERVAL 3 HOUR")
     return " AND ".join(parts)
 
 
 def before_end(de=None, column: str = "created_utc") -> str:
     if de is None:
         return "TRUE"
-    return f"{column} < TIMESTAMP '{dates.iso(de)} 00:00:00' - INTERVAL 3 HOUR"
+    return f"{column} < CAST({_date(de)} AS TIMESTAMP) - INTERVAL 3 HOUR"
+
+
+_DOCS_JOIN = "JOIN (SELECT _id AS vendor_id, ReceiptSystem.Inn AS INN FROM vendor_docs) d ON d.vendor_id = k.vendor_id"
 
 
-def fine_report(ds=None, de=None, fold: str = "ascii", grain: str = "account_day") -> str:
+def fine_report(ds=None, de=None, fold: str = "ascii", grain: str = "account_day", with_inn: bool = True) -> str:
     return load(
         "fine_report",
         fine_test=fine_test(fold),
         range=business_range(ds, de),
         ride_bound=before_end(de, "rd.created_utc"),
         keep="rn = 1" if grain == "account_day" else "TRUE",
+        inn="d.INN" if with_inn else "NULL",
+        docs_join=_DOCS_JOIN if with_inn else "",
+    )
+
+
+# Month periods of an as-of date, as SQL expressions.
+def month_to_date(as_of) -> tuple[Expr, Expr]:
+    a = _date(as_of)
+    return Expr(f"CAST(date_trunc('month', {a}) AS DATE)"), Expr(f"CAST({a} + INTERVAL 1 DAY AS DATE)")
+
+
+def last_month(as_of) -> tuple[Expr, Expr]:
+    a = _date(as_of)
+    return (
+        Expr(f"CAST(date_trunc('month', {a}) - INTERVAL 1 MONTH AS DATE)"),
+        Expr(f"CAST(date_trunc('month', {a}) AS DATE)"),
+    )
+
+
+def half_month(as_of) -> tuple[Expr, Expr]:
+    a = _date(as_of)
+    return (
+        Expr(f"CAST(date_trunc('month', {a}) AS DATE)"),
+        Expr(f"CAST(date_trunc('month', {a}) + INTERVAL 15 DAY AS DATE)"),
+    )
+
+
+def fine_payments(ds=None, de=None, fold: str = "ascii") -> str:
+    return load("fine_payments", fine_test=fine_test(fold), range=business_range(ds, de))
+
+
+def fine_latest_ride(ds=None, de=None) -> str:
+    return load("fine_latest_ride", fine_test=fine_test(), range=business_range(ds, de))
+
+
+def fine_latest_ride_per_account(ds=None, de=None) -> str:
+    return load("fine_latest_ride_per_account", fine_test=fine_test(), range=business_range(ds, de))
+
+
+def fine_comment_audit(ds=None, de=None) -> str:
+    return load(
+        "fine_comment_audit",
+        ascii_test=fine_test("ascii"),
+        unicode_test=fine_test("unicode"),
+        range=business_range(ds, de),
+    )
+
+
+def late_fines(ds=None, de=None) -> str:
+    return load("late_fines", fine_test=fine_test(), range=business_range(ds, de))
+
+
+def fine_totals_by_country_month(ds=None, de=None) -> str:
+    return load("fine_totals_by_country_month", report=fine_report(ds, de))
+
+
+def vendor_fine_summary(ds=None, de=None) -> str:
+    return load("vendor_fine_summary", report=fine_report(ds, de))
+
+
+def dropped_fines(ds=None, de=None) -> str:
+    return load(
+        "dropped_fines",
+        fine_test=fine_test(),
+        range=business_range(ds, de),
+        ride_bound=before_end(de, "rd.created_utc"),
+    )
+
+
+def fine_days_missing(ds=FIRST_PAYMENT_DATE, de=None) -> str:
+    if de is None:
+        de = Expr(f"CAST({LAST_PAYMENT_DATE.sql} + INTERVAL 1 DAY AS DATE)")
+    return load(
+        "fine_days_missing",
+        report_core=fine_report(ds, de, with_inn=False),
+        ds=_date(ds),
+        de=_date(de),
     )
+
+
+def payments_for_business_days(ds=FIRST_PAYMENT_DATE, de=None, company_types=("Franchise",)) -> str:
+    if de is None:
+        de = Expr(f"CAST({LAST_PAYMENT_DATE.sql} + INTERVAL 1 DAY AS DATE)")
+    types = ", ".join("'" + t.replace("'", "''") + "'" for t in company_types)
+    return load("payments_for_business_days", range=business_range(ds, de, "p.created_utc"), types=types)
