@@ -159,3 +159,36 @@ def payments_for_business_days(ds=FIRST_PAYMENT_DATE, de=None, company_types=("F
         de = Expr(f"CAST({LAST_PAYMENT_DATE.sql} + INTERVAL 1 DAY AS DATE)")
     types = ", ".join("'" + t.replace("'", "''") + "'" for t in company_types)
     return load("payments_for_business_days", range=business_range(ds, de, "p.created_utc"), types=types)
+
+
+def dt_range(ds=None, de=None, column: str = "dt") -> str:
+    parts = [f"{column} IS NOT NULL"]
+    if ds is not None:
+        parts.append(f"{column} >= {_date(ds)}")
+    if de is not None:
+        parts.append(f"{column} < {_date(de)}")
+    return " AND ".join(parts)
+
+
+def oper_metrics_rollup(ds=None, de=None) -> str:
+    return load("oper_metrics_rollup", range=dt_range(ds, de))
+
+
+def partner_kpis(ds=None, de=None) -> str:
+    return load("partner_kpis", rollup=oper_metrics_rollup(ds, de), range=dt_range(ds, de))
+
+
+def active_vendors(ds=None, de=None) -> str:
+    return load("active_vendors", kpis=partner_kpis(ds, de))
+
+
+def partner_digest_period(ds=None, de=None) -> str:
+    return load("partner_digest_period", range=dt_range(ds, de))
+
+
+def recipients_without_data(ds=None, de=None) -> str:
+    return load("recipients_without_data", range=dt_range(ds, de))
+
+
+def routed_messages(ds=None, de=None) -> str:
+    return load("routed_messages", kpis=partner_kpis(ds, de))

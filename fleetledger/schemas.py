@@ -115,6 +115,17 @@ LEDGER = _schema(
 # A ledger as published in a sheet: every cell is text.
 LEDGER_TEXT = _schema(*[(c, T.StringType()) for c in LEDGER_COLUMNS])
 
+# The digest outbox as stored: partitioned by dt, which comes last on read.
+OUTBOX = _schema(
+    ("ChatId", T.LongType()),
+    ("CompanyName", T.StringType()),
+    ("VendorId", T.StringType()),
+    ("seq", T.IntegerType()),
+    ("message_id", T.StringType()),
+    ("text", T.StringType()),
+    ("dt", T.DateType()),
+)
+
 TABLES: dict[str, T.StructType] = {
     "payments": PAYMENTS,
     "rides": RIDES,
