@@ -255,13 +255,21 @@ def fine_report_core(
     ``grain="account_day"`` keeps one fine per account and business date, as the
     daily report does; ``grain="payment"`` keeps every fine that has a ride.
     """
+    return report_from_fines(fines_in_range(inputs.payments, ds, de, fold), inputs, de, grain)
+
+
+def report_from_fines(
+    fine_rows: DataFrame,
+    inputs: FineInputs,
+    de: dates.DateLike | None = None,
+    grain: str = "account_day",
+) -> DataFrame:
+    """:func:`fine_report_core` over already selected, distinct fines (rows of
+    :func:`fines_in_range`); ``inputs.payments`` is not read. Used by the
+    streaming report to recompute only the dates a micro-batch touched."""
     if grain not in GRAINS:
         raise ValueError(f"grain must be one of {GRAINS}, got {grain!r}")
-    fines = (
-        fines_in_range(inputs.payments, ds, de, fold)
-        .filter(F.col("account_id").isNotNull())
-        .join(orgs_by_vendor(inputs.orgs), "vendor_key")
-    )
+    fines = fine_rows.filter(F.col("account_id").isNotNull()).join(orgs_by_vendor(inputs.orgs), "vendor_key")
     rides = rides_in_known_cities(inputs.rides, inputs.locations, de)
     matched = attach_latest_ride(fines, rides).filter(F.col("ride").isNotNull())
     if grain == "account_day":
