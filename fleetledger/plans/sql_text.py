@@ -192,3 +192,11 @@ def recipients_without_data(ds=None, de=None) -> str:
 
 def routed_messages(ds=None, de=None) -> str:
     return load("routed_messages", kpis=partner_kpis(ds, de))
+
+
+def ledger_import() -> str:
+    return load("ledger_import")
+
+
+def ledger_numbers() -> str:
+    return load("ledger_numbers")
