@@ -16,17 +16,33 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+# Results of past checks, keyed by the plan and the exact files it reads, so a
+# dimension read by several jobs of one session is counted once, and new or
+# changed files lead to a fresh count.
+_checked: dict[tuple, bool] = {}
+
+
+def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows.
 
     The count stops after ``max_rows + 1`` rows, so the check itself stays cheap
     even when the table turns out to be large.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    if key not in _checked:
+        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _checked[key]
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``."""
+    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
 def unique_by(df: DataFrame, *keys: str) -> DataFrame:
-    """One row per key of a table whose repeated keys are exact copies."""
-    return df.dropDuplicates(list(keys))
+    """One row per key of a table whose rows with equal ``keys`` are exact copies.
+
+    Planned as a hash aggregate over all projected columns, which is cheaper than
+    the sort-based aggregate ``dropDuplicates`` needs for text columns.
+    """
+    return df.distinct()

@@ -25,6 +25,7 @@ import logging
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetledger import schemas
 from fleetledger.functions import dates, money, text
 from fleetledger.operators.asof import latest_before
 from fleetledger.operators.lookups import broadcast_if_small, unique_by
@@ -37,6 +38,12 @@ GRAINS = ("account_day", "payment")
 
 RIDE_FIELDS = ["ride_utc", "order_id", "city_id", "city"]
 
+# Repeated rows of a payment (or ride, or organisation) are exact copies, so
+# ``distinct()`` over a fixed projection removes them. Unlike ``dropDuplicates``
+# on the id it plans as a hash aggregate with map-side combine, and every consumer
+# of the result shares one identical exchange that Spark reuses.
+PAYMENT_COLUMNS = [f.name for f in schemas.PAYMENTS.fields]
+
 
 class EmptyExtractError(RuntimeError):
     """A required extract has no rows, so the load must not run."""
@@ -59,7 +66,8 @@ def fines_in_range(
     return (
         payments.filter(dates.business_range_filter("created_utc", ds, de))
         .filter(text.has_keyword(F.col("comment"), keyword, fold))
-        .dropDuplicates(["payment_id"])
+        .select(*PAYMENT_COLUMNS)
+        .distinct()
         .withColumn("business_date", dates.business_date("created_utc"))
     )
 
@@ -150,7 +158,7 @@ def payment_money_totals(payments: DataFrame) -> DataFrame:
     balance = money.zero_if_null("balance_before")
     return (
         payments.select("payment_id", "balance_before", "debit_bonus", "debit_fiat", "credit_bonus", "credit_fiat")
-        .dropDuplicates(["payment_id"])
+        .distinct()
         .select(
             "payment_id",
             debit.alias("debit"),
@@ -178,7 +186,7 @@ def payment_country(payments: DataFrame, currency: DataFrame, country: DataFrame
     """Per distinct payment: its currency culture, country code and country."""
     base = (
         payments.select("payment_id", "debit_culture", "credit_culture")
-        .dropDuplicates(["payment_id"])
+        .distinct()
         .select("payment_id", payment_currency().alias("currency"))
     )
     return with_country(base, currency, country).select("payment_id", "currency", "country_code", "country")
@@ -226,7 +234,7 @@ def latest_ride_per_account(rides: DataFrame) -> DataFrame:
     timed = rides.filter(F.col("account_id").isNotNull() & F.col("created_utc").isNotNull()).select(
         "account_id", "order_id", "created_utc", "city_id"
     )
-    distinct_rides = timed.dropDuplicates(["order_id"])
+    distinct_rides = timed.distinct()
     return distinct_rides.groupBy("account_id").agg(
         F.max(F.struct("created_utc", "order_id", "city_id")).alias("w"),
         F.count(F.lit(1)).alias("rides"),

@@ -7,9 +7,9 @@ with dynamic partition overwrite, so a rerun replaces the partitions it touches
 and never appends twice.
 
 Layout: rows are range-partitioned by (business_date, id) before writing. That
-single shuffle also performs the de-duplication (copies share both keys), keeps
-each task to a few dates, and splits a large date over several tasks instead of
-sending it to one.
+single shuffle also serves the de-duplication (copies are equal in every column,
+so they meet in one partition), keeps each task to a few dates, and splits a
+large date over several tasks instead of sending it to one.
 """
 
 from __future__ import annotations
@@ -26,12 +26,8 @@ from fleetledger.sources.tables import table_path
 
 def _clean_and_quarantine(raw: DataFrame, id_col: str, usable: Column) -> tuple[DataFrame, DataFrame]:
     dated = raw.withColumn("business_date", dates.business_date("created_utc"))
-    clean = (
-        dated.filter(usable)
-        .repartitionByRange("business_date", id_col)
-        .dropDuplicates(["business_date", id_col])
-    )
-    quarantine = dated.filter(~usable).dropDuplicates([id_col])
+    clean = dated.filter(usable).repartitionByRange("business_date", id_col).distinct()
+    quarantine = dated.filter(~usable).distinct()
     return clean, quarantine
 
 

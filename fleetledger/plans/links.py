@@ -14,8 +14,9 @@ from fleetledger.sources.tables import read_table
 
 
 def distinct_links(app_links: DataFrame) -> DataFrame:
-    """One row per link_id (its repeated rows are copies)."""
-    return app_links.dropDuplicates(["link_id"])
+    """One row per link_id: its repeated rows are copies, so a hash ``distinct``
+    over the projected columns removes them."""
+    return app_links.distinct()
 
 
 def app_link_split(app_links: DataFrame) -> DataFrame:
