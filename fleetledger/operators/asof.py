@@ -15,7 +15,8 @@ rows, so the work is split by **(key, time bucket)**:
 2. *Carry from earlier buckets.* Events are pre-aggregated to their latest per
    (key, bucket) with a map-side partial aggregate. A running ``max`` over those
    summaries, per key and ordered by bucket, gives the latest event of any earlier
-   bucket. That window holds one row per bucket of a key, not one per event.
+   bucket. That window holds one row per bucket of a key, not one per event, and
+   no join on the key alone is ever made.
 3. The match is the greater of the two.
 
 The event struct orders by its fields in order, so passing
@@ -84,13 +85,11 @@ def latest_before(
         .drop(_EVENT)
     )
 
-    # 2. latest event of any earlier bucket of the key
-    summaries = (
-        ev.join(probe_buckets.select(key).distinct(), key, "left_semi")
-        .groupBy(key, _BUCKET)
-        .agg(F.max(_EVENT).alias(_BEST))
-        .withColumn(_TAG, F.lit(1))
-    )
+    # 2. latest event of any earlier bucket of the key. Summaries are not
+    # semi-joined to the probe keys: a join on the key alone would put a hot key
+    # in one task, while the per-(key, bucket) summaries hold at most one row per
+    # bucket of any key.
+    summaries = ev.groupBy(key, _BUCKET).agg(F.max(_EVENT).alias(_BEST)).withColumn(_TAG, F.lit(1))
     by_bucket = Window.partitionBy(key).orderBy(_BUCKET, _TAG).rowsBetween(Window.unboundedPreceding, 0)
     prior = (
         probe_buckets.withColumn(_TAG, F.lit(0))

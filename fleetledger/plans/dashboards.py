@@ -21,7 +21,7 @@ RELATIVE_SD = 0.01
 def fine_users_approx(payments: DataFrame, ds=None, de=None, fold: str = "ascii") -> DataFrame:
     """Estimated distinct fined accounts per business date and vendor key."""
     return (
-        fines_in_range(payments, ds, de, fold)
+        fines_in_range(payments, ds, de, fold, columns=["account_id", "vendor_key"])
         .groupBy("business_date", "vendor_key")
         .agg(F.approx_count_distinct("account_id", RELATIVE_SD).cast("double").alias("accounts_est"))
     )

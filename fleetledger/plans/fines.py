@@ -43,6 +43,8 @@ RIDE_FIELDS = ["ride_utc", "order_id", "city_id", "city"]
 # on the id it plans as a hash aggregate with map-side combine, and every consumer
 # of the result shares one identical exchange that Spark reuses.
 PAYMENT_COLUMNS = [f.name for f in schemas.PAYMENTS.fields]
+REPORT_COLUMNS = [c for c in PAYMENT_COLUMNS if c != "loaded_utc"]
+ID_COLUMNS = ["payment_id", "account_id", "created_utc", "vendor_key", "comment"]
 
 
 class EmptyExtractError(RuntimeError):
@@ -59,14 +61,18 @@ def fines_in_range(
     de: dates.DateLike | None = None,
     fold: str = "ascii",
     keyword: str = text.FINE_KEYWORD,
+    columns: list[str] | None = None,
 ) -> DataFrame:
-    """Distinct fine payments whose business date is in ``[ds, de)``, with all
-    payment columns and ``business_date``. Repeated payment rows are copies and
-    appear once."""
+    """Distinct fine payments whose business date is in ``[ds, de)``, with
+    ``columns`` (default: those the report needs; payment_id and created_utc are
+    always kept) and ``business_date``. Repeated payment rows are copies and
+    appear once. Only the named columns are read from storage."""
+    always = ["payment_id", "created_utc"]
+    keep = always + [c for c in (columns or REPORT_COLUMNS) if c not in always]
     return (
         payments.filter(dates.business_range_filter("created_utc", ds, de))
         .filter(text.has_keyword(F.col("comment"), keyword, fold))
-        .select(*PAYMENT_COLUMNS)
+        .select(*keep)
         .distinct()
         .withColumn("business_date", dates.business_date("created_utc"))
     )
@@ -146,7 +152,7 @@ def keep_latest_per_account_day(matched: DataFrame) -> DataFrame:
 def fine_payments(payments: DataFrame, ds=None, de=None, fold: str = "ascii") -> DataFrame:
     """Fine payments of a business-date range: payment_id, account_id,
     business_date, vendor_key and the raw comment."""
-    return fines_in_range(payments, ds, de, fold).select(
+    return fines_in_range(payments, ds, de, fold, columns=ID_COLUMNS).select(
         "payment_id", "account_id", "business_date", "vendor_key", "comment"
     )
 
@@ -194,7 +200,9 @@ def payment_country(payments: DataFrame, currency: DataFrame, country: DataFrame
 
 def fine_latest_ride(inputs: FineInputs, ds=None, de=None, fold: str = "ascii") -> DataFrame:
     """Each fine with the account's latest strictly earlier ride in a known city."""
-    fines = fines_in_range(inputs.payments, ds, de, fold).filter(F.col("account_id").isNotNull())
+    fines = fines_in_range(inputs.payments, ds, de, fold, columns=["account_id"]).filter(
+        F.col("account_id").isNotNull()
+    )
     rides = rides_in_known_cities(inputs.rides, inputs.locations, de)
     return (
         attach_latest_ride(fines, rides)
@@ -214,7 +222,9 @@ def fine_latest_ride(inputs: FineInputs, ds=None, de=None, fold: str = "ascii")
 def fine_latest_ride_per_account(inputs: FineInputs, ds=None, de=None, fold: str = "ascii") -> DataFrame:
     """One fine per account and business date: the one tied to the newest earlier
     ride (then the later and larger payment), with the number of matched fines."""
-    fines = fines_in_range(inputs.payments, ds, de, fold).filter(F.col("account_id").isNotNull())
+    fines = fines_in_range(inputs.payments, ds, de, fold, columns=["account_id"]).filter(
+        F.col("account_id").isNotNull()
+    )
     rides = rides_in_known_cities(inputs.rides, inputs.locations, de)
     matched = attach_latest_ride(fines, rides).filter(F.col("ride").isNotNull())
     return matched.groupBy("account_id", "business_date").agg(
@@ -376,7 +386,7 @@ def vendor_fine_summary(report: DataFrame) -> DataFrame:
 def dropped_fines(inputs: FineInputs, ds=None, de=None, fold: str = "ascii") -> DataFrame:
     """Fines of the range that the report leaves out, with the first reason:
     ``no_org``, ``no_ride``, ``not_latest`` or ``no_document``."""
-    fines = fines_in_range(inputs.payments, ds, de, fold)
+    fines = fines_in_range(inputs.payments, ds, de, fold, columns=["account_id", "vendor_key"])
     orgs = orgs_by_vendor(inputs.orgs).withColumn("_org", F.lit(True))
     flagged = fines.join(orgs, "vendor_key", "left")
     has_org = F.col("_org").isNotNull()
@@ -437,7 +447,7 @@ DAILY_LOAD_HOUR_UTC = 5
 def late_fines(payments: DataFrame, ds=None, de=None, fold: str = "ascii") -> DataFrame:
     """Per business date: fines, fines that reached the warehouse at or after the
     next day's scheduled load, and their debit."""
-    fines = fines_in_range(payments, ds, de, fold)
+    fines = fines_in_range(payments, ds, de, fold, columns=["loaded_utc", "debit_bonus", "debit_fiat"])
     load_time = F.date_add("business_date", 1).cast("timestamp_ntz") + F.make_dt_interval(
         hours=F.lit(DAILY_LOAD_HOUR_UTC)
     )
@@ -636,3 +646,51 @@ def run_payments_for_business_days(
         lo, hi = business_date_span(inputs.payments)
         ds, de = ds or lo, de or hi
     return payments_for_business_days(spark, inputs.payments, inputs.orgs, ds, de, company_types)
+
+
+# --------------------------------------------------------------------------
+# data-quality and top-k views
+
+
+def vendors_without_documents(inputs: FineInputs, ds=None, de=None, fold: str = "ascii") -> DataFrame:
+    """Vendors whose organisation has no vendor document (or no vendor_id), so their
+    fines can never reach the report, with the number of fines of the range they
+    hold. Sorted by nothing; one row per vendor_key."""
+    orgs = unique_by(inputs.orgs.select("vendor_key", "vendor_id", "company_name"), "vendor_key")
+    docs = broadcast_if_small(vendor_tax_ids(inputs.vendor_docs).select("vendor_id").distinct()).withColumn(
+        "_doc", F.lit(True)
+    )
+    missing = orgs.join(docs, "vendor_id", "left").filter(F.col("_doc").isNull()).drop("_doc")
+    counts = (
+        fines_in_range(inputs.payments, ds, de, fold, columns=["vendor_key"])
+        .groupBy("vendor_key")
+        .agg(F.count(F.lit(1)).alias("fines"))
+    )
+    return missing.join(counts, "vendor_key", "left").select(
+        "vendor_key", "vendor_id", "company_name", F.coalesce("fines", F.lit(0)).alias("fines")
+    )
+
+
+def top_fined_accounts(payments: DataFrame, ds=None, de=None, k: int = 20, fold: str = "ascii") -> DataFrame:
+    """The ``k`` accounts with the most fines in the range (ties to the smaller
+    account id), with their fine total and share of all fines. Spark computes the
+    top ``k`` per partition and merges only those, so no account list is gathered;
+    the denominator of the share is one count."""
+    fines = fines_in_range(payments, ds, de, fold, columns=["account_id", "debit_bonus", "debit_fiat"]).filter(
+        F.col("account_id").isNotNull()
+    )
+    per_account = fines.groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("fines"), money.sum_money(money.debit_total()).alias("fine_total")
+    )
+    total = fines.count()
+    top = per_account.orderBy(F.col("fines").desc(), F.col("account_id").asc()).limit(k)
+    share = F.col("fines") / F.lit(total) if total else F.lit(None).cast("double")
+    return top.select("account_id", "fines", "fine_total", share.alias("share"))
+
+
+def run_vendors_without_documents(spark: SparkSession, base: str, ds=None, de=None) -> DataFrame:
+    return vendors_without_documents(FineInputs.load(spark, base), ds, de)
+
+
+def run_top_fined_accounts(spark: SparkSession, base: str, ds=None, de=None, k: int = 20) -> DataFrame:
+    return top_fined_accounts(FineInputs.load(spark, base).payments, ds, de, k)

@@ -2,16 +2,10 @@ import os
 import tempfile
 from pathlib import Path
 
-import duckdb
 import pytest
 
 from fleetledger.session import build_session
 
-TABLES = [
-    "payments", "rides", "orgs", "currency", "country", "locations", "vendor_docs",
-    "recipients", "ledger_sheet", "oper_metrics", "minute_pass", "app_links",
-]
-
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
@@ -30,10 +24,3 @@ def spark():
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="fleetledger-test-")
-
-
-def duck_over(base: Path) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
-    return con

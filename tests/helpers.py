@@ -2,6 +2,14 @@
 
 import decimal
 import math
+from pathlib import Path
+
+import duckdb
+
+TABLES = [
+    "payments", "rides", "orgs", "currency", "country", "locations", "vendor_docs",
+    "recipients", "ledger_sheet", "oper_metrics", "minute_pass", "app_links",
+]
 
 
 def _norm(v):
@@ -41,3 +49,10 @@ def assert_same(spark_df, con, sql):
         raise AssertionError(
             f"{len(got)} rows vs {len(want)} expected; only in result: {only_got}; only expected: {only_want}"
         )
+
+
+def duck_over(base: Path) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{base}/{t}.parquet')")
+    return con

@@ -5,8 +5,7 @@ import pytest
 
 from fleetledger.plans import dashboards, digest, fines, ledger, links, partners
 from fleetledger.plans import sql_text as Q
-from helpers import assert_same
-from conftest import duck_over
+from tests.helpers import assert_same, duck_over
 
 LAST = Q.LAST_PAYMENT_DATE
 
