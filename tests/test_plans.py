@@ -1,6 +1,8 @@
 """Physical plans: filters reach the scan, only needed columns are read, and no
 Python evaluation or pair-producing join appears between fact tables."""
 
+import re
+
 import pytest
 
 from fleetledger.plans import digest, fines, links, partners
@@ -52,7 +54,10 @@ def test_no_python_or_pair_joins(spark, base, capsys, build):
 
 def test_as_of_never_partitions_by_account_alone_for_events(spark, base, capsys):
     text = plan(fines.fine_latest_ride(FineInputs.load(spark, base)), capsys)
-    windows = [line for line in text.splitlines() if "windowspecdefinition(account_id" in line]
-    # the event-level window is keyed by (account, hour); only the per-bucket
-    # summary window is keyed by account alone
-    assert any("windowspecdefinition(account_id, _asof_bucket" in w for w in windows)
+    specs = re.findall(r"windowspecdefinition\(([^)]*)\)", text)
+    # the event-level window is keyed by (account, hour) and ordered by time; the
+    # only window keyed by account alone runs over per-hour summaries
+    in_bucket = [s for s in specs if re.match(r"account_id#\d+L, _asof_bucket#\d+, _asof_time", s)]
+    by_account = [s for s in specs if re.match(r"account_id#\d+L, _asof_bucket#\d+ ASC", s)]
+    assert in_bucket and by_account
+    assert len(specs) == len(in_bucket) + len(by_account)
