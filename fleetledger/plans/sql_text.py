@@ -200,3 +200,52 @@ def ledger_import() -> str:
 
 def ledger_numbers() -> str:
     return load("ledger_numbers")
+
+
+# The stored ledger's first and last date, and the day after the last.
+_STORED = "(" + "SELECT CAST({agg}(\"Date\") AS DATE) FROM ({sql}) AS st" + ")"
+
+
+def _stored_date(agg: str) -> Expr:
+    return Expr(_STORED.format(agg=agg, sql=load("stored_ledger")))
+
+
+def _plus_days(e: Expr, days: int) -> Expr:
+    return Expr(f"CAST({e.sql} + INTERVAL {days} DAY AS DATE)")
+
+
+PAYMENTS_END = _plus_days(LAST_PAYMENT_DATE, 1)
+
+
+def ledger_rows(ds, de) -> str:
+    return load("ledger_rows", report=fine_report(ds, de), stored=load("stored_ledger"))
+
+
+def fine_daily_load() -> str:
+    day = _plus_days(_stored_date("max"), 1)
+    return ledger_rows(day, _plus_days(day, 1))
+
+
+def fine_backfill() -> str:
+    return ledger_rows(FIRST_PAYMENT_DATE, PAYMENTS_END)
+
+
+def ledger_append_once() -> str:
+    return ledger_rows(_plus_days(_stored_date("max"), 1), PAYMENTS_END)
+
+
+def dates_already_loaded() -> str:
+    return load("dates_already_loaded", stored=load("stored_ledger"))
+
+
+def ledger_drift() -> str:
+    lo, hi = _stored_date("min"), _plus_days(_stored_date("max"), 1)
+    return load("ledger_drift", stored=load("stored_ledger"), report=fine_report(lo, hi))
+
+
+def vendors_without_documents(ds=None, de=None) -> str:
+    return load("vendors_without_documents", fine_test=fine_test(), range=business_range(ds, de))
+
+
+def top_fined_accounts(ds=None, de=None, k: int = 20) -> str:
+    return load("top_fined_accounts", fine_test=fine_test(), range=business_range(ds, de), k=str(k))

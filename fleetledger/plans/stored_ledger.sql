@@ -1,0 +1,8 @@
+-- The stored ledger as imported from the sheet (the fifth header renamed by position).
+SELECT "Date", "Country", "City", "Vendor", "Partner" AS "Company", "INN", "Currency", "Comment",
+       CAST(TRY_CAST(replace(replace("Transactions", chr(160), ''), ',', '.') AS DECIMAL(38,10)) AS BIGINT) AS "Transactions",
+       CAST(TRY_CAST(replace(replace("Users", chr(160), ''), ',', '.') AS DECIMAL(38,10)) AS BIGINT) AS "Users",
+       TRY_CAST(replace(replace("Fine", chr(160), ''), ',', '.') AS DECIMAL(18,2)) AS "Fine",
+       TRY_CAST(replace(replace("GMV", chr(160), ''), ',', '.') AS DECIMAL(18,2)) AS "GMV",
+       TRY_CAST(replace(replace("Compensation", chr(160), ''), ',', '.') AS DECIMAL(18,2)) AS "Compensation"
+FROM ledger_sheet

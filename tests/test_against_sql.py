@@ -44,6 +44,14 @@ CASES = {
     "app_link_split": (links.run_app_link_split, lambda: Q.load("app_link_split")),
     "app_link_params": (links.run_app_link_params, lambda: Q.load("app_link_params")),
     "campaign_link_counts": (links.run_campaign_link_counts, lambda: Q.load("campaign_link_counts")),
+    "dates_already_loaded": (ledger.run_dates_already_loaded, lambda: Q.dates_already_loaded()),
+    "ledger_drift": (ledger.run_ledger_drift, lambda: Q.ledger_drift()),
+    "fine_daily_load": (ledger.run_fine_daily_load, lambda: Q.fine_daily_load()),
+    "fine_backfill": (ledger.run_fine_backfill, lambda: Q.fine_backfill()),
+    "ledger_append_once": (ledger.run_ledger_append_once, lambda: Q.ledger_append_once()),
+    "materialize_once": (ledger.run_materialize_once, lambda: Q.fine_report()),
+    "vendors_without_documents": (fines.run_vendors_without_documents, lambda: Q.vendors_without_documents()),
+    "top_fined_accounts": (fines.run_top_fined_accounts, lambda: Q.top_fined_accounts()),
 }
 
 
