@@ -249,3 +249,7 @@ def vendors_without_documents(ds=None, de=None) -> str:
 
 def top_fined_accounts(ds=None, de=None, k: int = 20) -> str:
     return load("top_fined_accounts", fine_test=fine_test(), range=business_range(ds, de), k=str(k))
+
+
+def vendor_message_fields(ds=None, de=None) -> str:
+    return load("vendor_message_fields", kpis=partner_kpis(ds, de))

@@ -52,6 +52,7 @@ CASES = {
     "materialize_once": (ledger.run_materialize_once, lambda: Q.fine_report()),
     "vendors_without_documents": (fines.run_vendors_without_documents, lambda: Q.vendors_without_documents()),
     "top_fined_accounts": (fines.run_top_fined_accounts, lambda: Q.top_fined_accounts()),
+    "vendor_message_fields": (digest.run_vendor_message_fields, lambda: Q.vendor_message_fields()),
 }
 
 
