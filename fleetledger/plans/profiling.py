@@ -19,5 +19,15 @@ def numeric_type_profile(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def integer_columns() -> dict[str, list[str]]:
+    """The integer columns of each fact table, from the declared schemas."""
+    from pyspark.sql import types as T
+
+    from fleetledger import schemas
+
+    integral = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+    return {t: [f.name for f in schemas.TABLES[t].fields if isinstance(f.dataType, integral)] for t in FACT_TABLES}
+
+
 def run_numeric_type_profile(spark: SparkSession, base: str) -> DataFrame:
     return numeric_type_profile({t: read_table(spark, base, t) for t in FACT_TABLES})

@@ -253,3 +253,13 @@ def top_fined_accounts(ds=None, de=None, k: int = 20) -> str:
 
 def vendor_message_fields(ds=None, de=None) -> str:
     return load("vendor_message_fields", kpis=partner_kpis(ds, de))
+
+
+def numeric_type_profile(tables: dict[str, list[str]]) -> str:
+    """``tables`` maps each table to its integer columns."""
+    parts = [
+        f"SELECT '{t}' AS table_name, '{c}' AS column_name, min(\"{c}\") AS lo, max(\"{c}\") AS hi FROM {t}"
+        for t, cols in tables.items()
+        for c in cols
+    ]
+    return load("numeric_type_profile", stats="\nUNION ALL\n".join(parts))

@@ -3,7 +3,7 @@ on the sf0.01 tables and on the small copy with nulls, repeats and repeated keys
 
 import pytest
 
-from fleetledger.plans import dashboards, digest, fines, ledger, links, partners
+from fleetledger.plans import dashboards, digest, fines, ingest, ledger, links, partners, profiling
 from fleetledger.plans import sql_text as Q
 from tests.helpers import assert_same, duck_over
 
@@ -53,6 +53,12 @@ CASES = {
     "vendors_without_documents": (fines.run_vendors_without_documents, lambda: Q.vendors_without_documents()),
     "top_fined_accounts": (fines.run_top_fined_accounts, lambda: Q.top_fined_accounts()),
     "vendor_message_fields": (digest.run_vendor_message_fields, lambda: Q.vendor_message_fields()),
+    "payments_ingest": (ingest.run_payments_ingest, lambda: Q.load("payments_ingest")),
+    "rides_ingest": (ingest.run_rides_ingest, lambda: Q.load("rides_ingest")),
+    "numeric_type_profile": (
+        profiling.run_numeric_type_profile,
+        lambda: Q.numeric_type_profile(profiling.integer_columns()),
+    ),
 }
 
 
