@@ -16,10 +16,10 @@ def brute_force(probes, events):
     return best
 
 
-def run_case(spark, probes, events, unit):
+def run_case(spark, probes, events, unit, max_probe_keys=100_000):
     p = spark.createDataFrame(probes, "pid long, key long, t timestamp_ntz")
     e = spark.createDataFrame(events, "key long, et timestamp_ntz, eid long")
-    got = latest_before(p, e, "key", "t", ["et", "eid"], bucket_unit=unit).select(
+    got = latest_before(p, e, "key", "t", ["et", "eid"], bucket_unit=unit, max_probe_keys=max_probe_keys).select(
         "pid", F.col("match.et").alias("et"), F.col("match.eid").alias("eid")
     )
     return {r.pid: (None if r.et is None else (r.et, r.eid)) for r in got.collect()}
@@ -46,6 +46,8 @@ def test_matches_brute_force_with_hot_key_ties_and_nulls(spark):
     want = brute_force(probes, [(k, t, e) for k, t, e in events if k is not None and t is not None])
     for unit in ("hour", "day", "minute"):
         assert run_case(spark, probes, events, unit) == want
+    # too many probe keys to broadcast: summaries are built for every key
+    assert run_case(spark, probes, events, "hour", max_probe_keys=0) == want
 
 
 def test_no_events(spark):
