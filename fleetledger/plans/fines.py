@@ -103,6 +103,32 @@ def attach_latest_ride(fines: DataFrame, rides: DataFrame) -> DataFrame:
     )
 
 
+def latest_known_ride_state(rides: DataFrame, locations: DataFrame, before) -> DataFrame:
+    """Per account, its latest ride in a known city that started before business
+    date ``before`` began: ``account_id`` and ``ride`` (struct of RIDE_FIELDS).
+
+    This is the state an incremental daily match needs: with it, a day's fines are
+    matched against that day's rides only, instead of the whole ride history. The
+    ``max`` per account is a partial aggregate, so a busy account is no hot task.
+    """
+    cutoff = dates.ts_literal(dates.business_day_start(before))
+    known = rides_in_known_cities(rides, locations).filter(F.col("ride_utc") < cutoff)
+    return known.groupBy("account_id").agg(F.max(F.struct(*RIDE_FIELDS)).alias("ride"))
+
+
+def attach_latest_ride_from_state(fines: DataFrame, rides_since: DataFrame, state: DataFrame) -> DataFrame:
+    """:func:`attach_latest_ride` for fines at or after the state's cutoff, where
+    ``rides_since`` holds the rides from the cutoff on: the match is the later of
+    the in-window match and the account's state. The state join is on the account;
+    AQE's skew-join handling splits a busy account's fines across tasks."""
+    recent = attach_latest_ride(fines, rides_since)
+    return (
+        recent.join(state.withColumnRenamed("ride", "_state_ride"), "account_id", "left")
+        .withColumn("ride", F.greatest(F.col("ride"), F.col("_state_ride")))
+        .drop("_state_ride")
+    )
+
+
 def orgs_by_vendor(orgs: DataFrame) -> DataFrame:
     return broadcast_if_small(unique_by(orgs.select("vendor_key", "vendor_id", "company_name"), "vendor_key"))
 
@@ -281,15 +307,24 @@ def report_from_fines(
     inputs: FineInputs,
     de: dates.DateLike | None = None,
     grain: str = "account_day",
+    ride_state: DataFrame | None = None,
 ) -> DataFrame:
     """:func:`fine_report_core` over already selected, distinct fines (rows of
     :func:`fines_in_range`); ``inputs.payments`` is not read. Used by the
-    streaming report to recompute only the dates a micro-batch touched."""
+    streaming report to recompute only the dates a micro-batch touched.
+
+    With ``ride_state`` (see :func:`latest_known_ride_state`), ``inputs.rides``
+    only needs the rides from the state's cutoff on, and every fine must be at or
+    after that cutoff."""
     if grain not in GRAINS:
         raise ValueError(f"grain must be one of {GRAINS}, got {grain!r}")
     fines = fine_rows.filter(F.col("account_id").isNotNull()).join(orgs_by_vendor(inputs.orgs), "vendor_key")
     rides = rides_in_known_cities(inputs.rides, inputs.locations, de)
-    matched = attach_latest_ride(fines, rides).filter(F.col("ride").isNotNull())
+    if ride_state is None:
+        matched = attach_latest_ride(fines, rides)
+    else:
+        matched = attach_latest_ride_from_state(fines, rides, ride_state)
+    matched = matched.filter(F.col("ride").isNotNull())
     if grain == "account_day":
         kept = keep_latest_per_account_day(matched)
         users = F.count(F.lit(1))

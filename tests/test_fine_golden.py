@@ -129,3 +129,23 @@ def test_money_rules(spark, golden):
         [(1, 1, T(2024, 1, 1), "V", "x", None, None, D(10), D(-3), None, None, None, T(2024, 1, 1))], schemas.PAYMENTS
     )
     assert fines.payment_money_totals(neg).first().covered == D("-3.00")
+
+
+def test_incremental_match_equals_full_history(spark, data_root):
+    from dataclasses import replace
+
+    from fleetledger.functions import dates as D
+    from pyspark.sql import functions as F
+
+    inputs = FineInputs.load(spark, str(data_root / "sf0.001"))
+    lo, hi = fines.business_date_span(inputs.payments)
+    day = lo + (hi - lo) / 2
+    state = fines.latest_known_ride_state(inputs.rides, inputs.locations, day)
+    cutoff = D.ts_literal(D.business_day_start(day))
+    recent = replace(inputs, rides=inputs.rides.filter(F.col("created_utc") >= cutoff))
+    day_fines = fines.fines_in_range(inputs.payments, day, D.next_day(day))
+    incremental = fines.attach_inn(
+        fines.report_from_fines(day_fines, recent, D.next_day(day), ride_state=state), inputs.vendor_docs
+    )
+    full = fines.fine_report(inputs, day, D.next_day(day))
+    assert rows(incremental) == rows(full) and len(rows(full)) > 0
