@@ -16,8 +16,9 @@ rows, so the work is split by **(key, time bucket)**:
    (key, bucket) with a map-side partial aggregate. A running ``max`` over those
    summaries, per key and ordered by bucket, gives the latest event of any earlier
    bucket. That window holds one row per bucket of a key, not one per event. The
-   events are cut to the probe keys first only when those keys are proven few
-   enough to broadcast, so no shuffle on the key alone is ever made.
+   events are cut to the probe keys first; with adaptive execution that join is
+   a broadcast when the keys are few and is split by skew handling otherwise
+   (``spark.sql.adaptive.skewJoin.enabled``, on in the recommended settings).
 3. The match is the greater of the two.
 
 The event struct orders by its fields in order, so passing
@@ -30,8 +31,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetledger.operators.lookups import BROADCAST_MAX_ROWS, is_small
-
 _BUCKET = "_asof_bucket"
 _TIME = "_asof_time"
 _TAG = "_asof_tag"
@@ -53,7 +52,6 @@ def latest_before(
     event_fields: list[str],
     match: str = "match",
     bucket_unit: str = "hour",
-    max_probe_keys: int = BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Add a struct column ``match`` to every probe row: the event with the same
     ``key`` whose ``event_fields[0]`` (its time) is strictly before ``probe_time``,
@@ -89,18 +87,17 @@ def latest_before(
         .drop(_EVENT)
     )
 
-    # 2. latest event of any earlier bucket of the key. When the probe keys are
-    # proven few (a daily load), events are first cut to those keys with a
-    # broadcast semi-join, which moves no event rows. Otherwise no key-only join is
-    # made, since a shuffle on the key alone would put a hot key in one task; the
-    # per-(key, bucket) summaries hold at most one row per bucket of any key.
+    # 2. latest event of any earlier bucket of the key. Events are first cut to
+    # the probe keys. AQE decides that join from measured sizes: it broadcasts the
+    # keys when they are few (a daily load), so no event row moves, and otherwise
+    # splits the partition of a hot key across tasks. The per-(key, bucket)
+    # summaries then hold at most one row per bucket of any key.
     probe_keys = probe_buckets.select(key).distinct()
-    if is_small(probe_keys, max_probe_keys):
-        ev_for_summaries = ev.join(F.broadcast(probe_keys), key, "left_semi")
-    else:
-        ev_for_summaries = ev
     summaries = (
-        ev_for_summaries.groupBy(key, _BUCKET).agg(F.max(_EVENT).alias(_BEST)).withColumn(_TAG, F.lit(1))
+        ev.join(probe_keys, key, "left_semi")
+        .groupBy(key, _BUCKET)
+        .agg(F.max(_EVENT).alias(_BEST))
+        .withColumn(_TAG, F.lit(1))
     )
     by_bucket = Window.partitionBy(key).orderBy(_BUCKET, _TAG).rowsBetween(Window.unboundedPreceding, 0)
     prior = (
