@@ -31,7 +31,7 @@ def dt_in_range(ds=None, de=None, col: str = "dt") -> Column:
     return cond
 
 
-def _measure_sums() -> list[Column]:
+def measure_sums() -> list[Column]:
     return [money.sum_count(c).alias(c) for c in COUNT_MEASURES] + [
         money.sum_money(c).alias(c) for c in MONEY_MEASURES
     ]
@@ -40,7 +40,7 @@ def _measure_sums() -> list[Column]:
 def oper_metrics_rollup(oper_metrics: DataFrame, ds=None, de=None) -> DataFrame:
     """The nine measures summed per dt, company and vendor. NULL keys form their own
     groups, every row counts (repeats included), all-NULL sums are 0."""
-    return oper_metrics.filter(dt_in_range(ds, de)).groupBy(*KEYS).agg(*_measure_sums())
+    return oper_metrics.filter(dt_in_range(ds, de)).groupBy(*KEYS).agg(*measure_sums())
 
 
 def minute_pass_by_vendor(minute_pass: DataFrame) -> DataFrame:
@@ -112,7 +112,7 @@ def partner_digest_period(oper_metrics: DataFrame, minute_pass: DataFrame, ds=No
     rollup = (
         oper_metrics.filter(dt_in_range(ds, de))
         .groupBy("CompanyName", "VendorId")
-        .agg(F.min("dt").alias("_first"), F.max("dt").alias("_last"), *_measure_sums())
+        .agg(F.min("dt").alias("_first"), F.max("dt").alias("_last"), *measure_sums())
     )
     passes = minute_pass.filter(dt_in_range(ds, de) & F.col("VendorId").isNotNull()).groupBy("VendorId").agg(
         money.sum_money(PASS).alias(PASS)

@@ -149,3 +149,27 @@ def test_incremental_match_equals_full_history(spark, data_root):
     )
     full = fines.fine_report(inputs, day, D.next_day(day))
     assert rows(incremental) == rows(full) and len(rows(full)) > 0
+
+
+def test_range_equals_days_and_layout_does_not_matter(spark, data_root):
+    from dataclasses import replace
+
+    from fleetledger.functions import dates as D
+
+    inputs = FineInputs.load(spark, str(data_root / "sf0.001"))
+    lo, _ = fines.business_date_span(inputs.payments)
+    hi = lo + dt.timedelta(days=10)
+    whole = rows(fines.fine_report(inputs, lo, hi))
+    by_day = []
+    day = lo
+    while day < hi:
+        by_day += rows(fines.fine_report(inputs, day, D.next_day(day)))
+        day = D.next_day(day)
+    assert sorted(by_day, key=_order) == whole
+    shuffled = replace(
+        inputs,
+        payments=inputs.payments.repartition(7),
+        rides=inputs.rides.repartition(5, "city_id"),
+        orgs=inputs.orgs.unionByName(inputs.orgs),
+    )
+    assert rows(fines.fine_report(shuffled, lo, hi)) == whole

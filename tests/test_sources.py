@@ -55,3 +55,14 @@ def test_report_keys_and_first_row(spark):
     assert digest.report_keys(kpis).count() == 3
     first = {(r.VendorId, r.x) for r in digest.first_row_per_vendor(kpis).collect()}
     assert first == {("v", 1), ("w", 3)}
+
+
+def test_command_line_runner(spark, data_root, scratch):
+    from fleetledger.__main__ import available_jobs, main
+
+    assert {"fine_report", "fine_daily_load", "partner_digest_daily"} <= set(available_jobs())
+    out = f"{scratch}/report"
+    main(["fine_report", "--base", str(data_root / "sf0.001"), "--ds", "2025-08-05", "--de", "2025-08-07", "--out", out])
+    got = spark.read.parquet(out)
+    assert got.columns == schemas.LEDGER_COLUMNS
+    assert {r.Date for r in got.select("Date").distinct().collect()} <= {"2025-08-05", "2025-08-06"}
