@@ -99,3 +99,11 @@ def test_period_label(spark, inputs):
     assert got["north_1"].date_label == "2025-06-19 - 2025-06-21"
     assert got["north_1"].GMVMinutePass_RUB == D("155.50")
     assert got["north_1"].Total_bikespark == 3000
+
+
+def test_period_messages_show_the_span(spark, inputs):
+    om = inputs.oper_metrics.unionByName(inputs.oper_metrics.withColumn("dt", F.lit(dt.date(2025, 6, 21))))
+    period = partners.partner_digest_period(om, inputs.minute_pass)
+    msgs = {r.VendorId: r.text for r in digest.period_vendor_messages(period).collect()}
+    assert set(msgs) == {"north_1", "south"}
+    assert "<b>2025-06-19 - 2025-06-21</b>" in msgs["north_1"]
