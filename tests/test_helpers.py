@@ -78,3 +78,40 @@ def test_row_numbers(spark):
     by_d = number_by_sort_key(df, "d", tie_cols=["id"]).orderBy("row_no").collect()
     assert [r.row_no for r in by_d] == list(range(1, 1001))
     assert [r.d for r in by_d] == sorted(r.d for r in by_d)
+
+
+def _split_by_rules(url):
+    """Plain-Python statement of the link rules, for comparison."""
+    if url is None or url.count("?") != 1:
+        return False, None, None
+    root, query = url.split("?")
+    pieces = query.split("&")
+    if any("=" not in p for p in pieces):
+        return False, None, None
+    last = {}
+    for p in pieces:
+        k, v = p.split("=", 1)
+        last.pop(k, None)
+        last[k] = v
+    return True, root, sorted(last.items())
+
+
+def test_url_split_matches_rules_on_random_links(spark):
+    import random
+
+    rng = random.Random(11)
+    alphabet = ["a", "b", "k", "=", "&", "?", "#", " ", "%2F", "x=y", "utm_source", "Б"]
+    urls_ = [None, ""] + ["http://h/p" + "".join(rng.choice(alphabet) for _ in range(rng.randint(0, 12))) for _ in range(400)]
+    df = spark.createDataFrame([(i, u) for i, u in enumerate(urls_)], "id long, url string")
+    got = df.select(
+        "id",
+        urls.link_is_valid(F.col("url")).alias("valid"),
+        urls.link_root(F.col("url")).alias("root"),
+        urls.link_params(F.col("url")).alias("params"),
+    ).collect()
+    for r in got:
+        valid, root, params = _split_by_rules(urls_[r.id])
+        assert r.valid == valid, urls_[r.id]
+        assert r.root == root, urls_[r.id]
+        if valid:
+            assert sorted((p.key, p.value) for p in r.params) == params, urls_[r.id]
