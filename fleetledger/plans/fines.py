@@ -729,3 +729,24 @@ def run_vendors_without_documents(spark: SparkSession, base: str, ds=None, de=No
 
 def run_top_fined_accounts(spark: SparkSession, base: str, ds=None, de=None, k: int = 20) -> DataFrame:
     return top_fined_accounts(FineInputs.load(spark, base).payments, ds, de, k)
+
+
+def fine_daily_totals(report: DataFrame) -> DataFrame:
+    """Per business date and currency: report rows, fines, fined accounts and the
+    three amounts, with the covered share. Currencies are never added together."""
+    return (
+        report.groupBy("Date", "Currency")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            money.sum_count("Transactions").alias("transactions"),
+            money.sum_count("Users").alias("users"),
+            money.sum_money("Fine").alias("fine"),
+            money.sum_money("GMV").alias("covered"),
+            money.sum_money("Compensation").alias("compensation"),
+        )
+        .withColumn("covered_share", _covered_share("covered", "fine"))
+    )
+
+
+def run_fine_daily_totals(spark: SparkSession, base: str, ds=None, de=None) -> DataFrame:
+    return fine_daily_totals(fine_report(FineInputs.load(spark, base), ds, de))

@@ -7,7 +7,7 @@ partial aggregation, which keeps skewed vendors from overloading one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetledger.functions import dates, money
@@ -129,6 +129,19 @@ def partner_digest_period(oper_metrics: DataFrame, minute_pass: DataFrame, ds=No
     )
 
 
+def vendor_revenue_trailing(kpis: DataFrame, days: int = 7) -> DataFrame:
+    """Per KPI row: the vendor's total revenue of that day and of the ``days`` days
+    ending that day (days without rows count as 0). The window runs per company and
+    vendor over at most one row per day, so it never holds raw metric rows."""
+    by_day = Window.partitionBy("CompanyName", "VendorId").orderBy(F.unix_date("dt")).rangeBetween(-(days - 1), 0)
+    return kpis.select(
+        *KEYS,
+        TOTAL,
+        money.money(F.sum(TOTAL).over(by_day)).alias(f"{TOTAL}_{days}d"),
+        F.count(F.lit(1)).over(by_day).alias(f"days_with_data_{days}d"),
+    )
+
+
 def latest_metrics_date(oper_metrics: DataFrame):
     """The most recent dt in the metrics (one small aggregate)."""
     return oper_metrics.agg(F.max("dt")).first()[0]
@@ -159,3 +172,8 @@ def run_active_vendors(spark: SparkSession, base: str, ds=None, de=None) -> Data
 def run_partner_digest_period(spark: SparkSession, base: str, ds=None, de=None) -> DataFrame:
     i = PartnerInputs.load(spark, base)
     return partner_digest_period(i.oper_metrics, i.minute_pass, ds, de)
+
+
+def run_vendor_revenue_7d(spark: SparkSession, base: str, ds=None, de=None) -> DataFrame:
+    i = PartnerInputs.load(spark, base)
+    return vendor_revenue_trailing(partner_kpis(i.oper_metrics, i.minute_pass, ds, de), 7)

@@ -263,3 +263,11 @@ def numeric_type_profile(tables: dict[str, list[str]]) -> str:
         for c in cols
     ]
     return load("numeric_type_profile", stats="\nUNION ALL\n".join(parts))
+
+
+def fine_daily_totals(ds=None, de=None) -> str:
+    return load("fine_daily_totals", report=fine_report(ds, de))
+
+
+def vendor_revenue_7d(ds=None, de=None) -> str:
+    return load("vendor_revenue_7d", kpis=partner_kpis(ds, de))

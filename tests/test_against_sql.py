@@ -53,6 +53,8 @@ CASES = {
     "vendors_without_documents": (fines.run_vendors_without_documents, lambda: Q.vendors_without_documents()),
     "top_fined_accounts": (fines.run_top_fined_accounts, lambda: Q.top_fined_accounts()),
     "vendor_message_fields": (digest.run_vendor_message_fields, lambda: Q.vendor_message_fields()),
+    "fine_daily_totals": (fines.run_fine_daily_totals, lambda: Q.fine_daily_totals()),
+    "vendor_revenue_7d": (partners.run_vendor_revenue_7d, lambda: Q.vendor_revenue_7d()),
     "payments_ingest": (ingest.run_payments_ingest, lambda: Q.load("payments_ingest")),
     "rides_ingest": (ingest.run_rides_ingest, lambda: Q.load("rides_ingest")),
     "numeric_type_profile": (
