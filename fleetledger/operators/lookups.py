@@ -20,6 +20,7 @@ BROADCAST_MAX_ROWS = 200_000
 # dimension read by several jobs of one session is counted once, and new or
 # changed files lead to a fresh count.
 _checked: dict[tuple, bool] = {}
+_MEMO_LIMIT = 1024
 
 
 def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
@@ -30,6 +31,8 @@ def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
     """
     key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
     if key not in _checked:
+        if len(_checked) >= _MEMO_LIMIT:
+            _checked.clear()
         _checked[key] = df.limit(max_rows + 1).count() <= max_rows
     return _checked[key]
 
