@@ -90,7 +90,12 @@ def rides_in_known_cities(rides: DataFrame, locations: DataFrame, de: dates.Date
     )
 
 
-def attach_latest_ride(fines: DataFrame, rides: DataFrame) -> DataFrame:
+# Time bucket of the as-of match: one task handles at most one account's rides
+# and fines of one bucket. "day" is cheaper when no account is very busy.
+ASOF_BUCKET_UNIT = "hour"
+
+
+def attach_latest_ride(fines: DataFrame, rides: DataFrame, bucket_unit: str | None = None) -> DataFrame:
     """Add ``ride``: the account's latest ride strictly before the fine, ties to the
     larger order id (NULL when there is none)."""
     return latest_before(
@@ -100,6 +105,7 @@ def attach_latest_ride(fines: DataFrame, rides: DataFrame) -> DataFrame:
         probe_time="created_utc",
         event_fields=RIDE_FIELDS,
         match="ride",
+        bucket_unit=bucket_unit or ASOF_BUCKET_UNIT,
     )
 
 
