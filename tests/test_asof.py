@@ -51,3 +51,20 @@ def test_matches_brute_force_with_hot_key_ties_and_nulls(spark):
 def test_no_events(spark):
     probes = [(1, 1, dt.datetime(2025, 1, 1))]
     assert run_case(spark, probes, [(2, dt.datetime(2024, 1, 1), 1)], "hour") == {1: None}
+
+
+def test_hot_key_is_spread_over_tasks(spark):
+    base = dt.datetime(2025, 8, 1)
+    probes = [(i, 1, base + dt.timedelta(minutes=7 * i)) for i in range(1000)]
+    events = [(1, base + dt.timedelta(minutes=7 * i - 3), i) for i in range(1000)]
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        p = spark.createDataFrame(probes, "pid long, key long, t timestamp_ntz")
+        e = spark.createDataFrame(events, "key long, et timestamp_ntz, eid long")
+        out = latest_before(p, e, "key", "t", ["et", "eid"]).withColumn("task", F.spark_partition_id())
+        per_task = {r.task: r.n for r in out.groupBy("task").agg(F.count(F.lit(1)).alias("n")).collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert sum(per_task.values()) == 1000
+    assert len(per_task) > 1 and max(per_task.values()) < 1000
