@@ -271,3 +271,30 @@ def fine_daily_totals(ds=None, de=None) -> str:
 
 def vendor_revenue_7d(ds=None, de=None) -> str:
     return load("vendor_revenue_7d", kpis=partner_kpis(ds, de))
+
+
+def _quote(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+def rendered_message(template: str) -> str:
+    """The digest template as a SQL string expression over the formatted fields."""
+    import string
+
+    parts = []
+    for literal, field, _spec, _conv in string.Formatter().parse(template):
+        if literal:
+            parts.append(_quote(literal))
+        if field:
+            parts.append(f"coalesce({field}, '')")
+    return " || ".join(parts)
+
+
+def vendor_messages(template: str, ds=None, de=None) -> str:
+    return load("vendor_messages", fields=vendor_message_fields(ds, de), text=rendered_message(template))
+
+
+def company_messages(template: str, ds=None, de=None) -> str:
+    return load(
+        "company_messages", kpis=partner_kpis(ds, de), messages=vendor_messages(template, ds, de)
+    )

@@ -54,6 +54,8 @@ CASES = {
     "top_fined_accounts": (fines.run_top_fined_accounts, lambda: Q.top_fined_accounts()),
     "vendor_message_fields": (digest.run_vendor_message_fields, lambda: Q.vendor_message_fields()),
     "fine_daily_totals": (fines.run_fine_daily_totals, lambda: Q.fine_daily_totals()),
+    "vendor_messages": (digest.run_vendor_messages, lambda: Q.vendor_messages(digest.DIGEST_TEMPLATE)),
+    "company_messages": (digest.run_company_messages, lambda: Q.company_messages(digest.DIGEST_TEMPLATE)),
     "vendor_revenue_7d": (partners.run_vendor_revenue_7d, lambda: Q.vendor_revenue_7d()),
     "payments_ingest": (ingest.run_payments_ingest, lambda: Q.load("payments_ingest")),
     "rides_ingest": (ingest.run_rides_ingest, lambda: Q.load("rides_ingest")),
