@@ -298,3 +298,20 @@ def company_messages(template: str, ds=None, de=None) -> str:
     return load(
         "company_messages", kpis=partner_kpis(ds, de), messages=vendor_messages(template, ds, de)
     )
+
+
+LAST_METRICS_DATE = Expr("(SELECT max(dt) FROM oper_metrics)")
+
+
+def ledger_export() -> str:
+    return load("ledger_export", stored=load("stored_ledger"), added=fine_backfill())
+
+
+def partner_digest_daily(template: str, ds=LAST_METRICS_DATE) -> str:
+    de = _plus_days(ds, 1) if isinstance(ds, Expr) else dates.next_day(ds)
+    return load("partner_digest_daily", messages=vendor_messages(template, ds, de))
+
+
+def digest_outbox_all_days(template: str) -> str:
+    """The daily outbox rows of every day at once."""
+    return load("partner_digest_daily", messages=vendor_messages(template))

@@ -56,6 +56,8 @@ CASES = {
     "fine_daily_totals": (fines.run_fine_daily_totals, lambda: Q.fine_daily_totals()),
     "vendor_messages": (digest.run_vendor_messages, lambda: Q.vendor_messages(digest.DIGEST_TEMPLATE)),
     "company_messages": (digest.run_company_messages, lambda: Q.company_messages(digest.DIGEST_TEMPLATE)),
+    "ledger_export": (ledger.run_ledger_export, lambda: Q.ledger_export()),
+    "partner_digest_daily": (digest.run_partner_digest_daily, lambda: Q.partner_digest_daily(digest.DIGEST_TEMPLATE)),
     "vendor_revenue_7d": (partners.run_vendor_revenue_7d, lambda: Q.vendor_revenue_7d()),
     "payments_ingest": (ingest.run_payments_ingest, lambda: Q.load("payments_ingest")),
     "rides_ingest": (ingest.run_rides_ingest, lambda: Q.load("rides_ingest")),
