@@ -20,7 +20,6 @@ aggregation. Dimensions are broadcast only after a bounded row count.
 from __future__ import annotations
 
 import datetime
-import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +31,6 @@ from fleetledger.operators.lookups import broadcast_if_small, unique_by
 from fleetledger.schemas import LEDGER_COLUMNS
 from fleetledger.sources.tables import FineInputs
 
-log = logging.getLogger(__name__)
-
 GRAINS = ("account_day", "payment")
 
 RIDE_FIELDS = ["ride_utc", "order_id", "city_id", "city"]
