@@ -10,9 +10,10 @@ Step order matters for the result and is fixed here: the organisation join and
 the city join come before choosing the latest ride and the per-account winner;
 the document join comes after aggregation.
 
-Scale notes: the only shuffles of raw-sized data are the payment de-duplication
-(keyed by payment_id, so skew-free) and the as-of join, which is split by
-(account, hour) so that one huge account never lands in one task. The
+Scale notes: the only shuffles of raw-sized data are the removal of repeated
+payment rows (hashed on the payment's columns, so skew-free) and the as-of join,
+which is split by (account, hour) so that one huge account never lands in one
+task. The
 per-account-and-day winner is a ``max`` aggregate with map-side partial
 aggregation. Dimensions are broadcast only after a bounded row count.
 """
