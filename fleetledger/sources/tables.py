@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetledger import schemas
@@ -31,6 +32,16 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
+def completed_table(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path`` once a write to it has completed (Spark's
+    ``_SUCCESS`` marker is present), else ``None``."""
+    try:
+        spark.read.text(f"{path.rstrip('/')}/_SUCCESS").schema
+    except AnalysisException:
+        return None
+    return spark.read.parquet(path)
+
+
 @dataclass(frozen=True)
 class FineInputs:
     """Everything the fine report reads."""
