@@ -315,3 +315,7 @@ def partner_digest_daily(template: str, ds=LAST_METRICS_DATE) -> str:
 def digest_outbox_all_days(template: str) -> str:
     """The daily outbox rows of every day at once."""
     return load("partner_digest_daily", messages=vendor_messages(template))
+
+
+def ledger_sheet_duplicates() -> str:
+    return load("ledger_sheet_duplicates", stored=load("stored_ledger"))

@@ -46,6 +46,7 @@ CASES = {
     "campaign_link_counts": (links.run_campaign_link_counts, lambda: Q.load("campaign_link_counts")),
     "dates_already_loaded": (ledger.run_dates_already_loaded, lambda: Q.dates_already_loaded()),
     "ledger_drift": (ledger.run_ledger_drift, lambda: Q.ledger_drift()),
+    "ledger_sheet_duplicates": (ledger.run_ledger_sheet_duplicates, lambda: Q.ledger_sheet_duplicates()),
     "fine_daily_load": (ledger.run_fine_daily_load, lambda: Q.fine_daily_load()),
     "fine_backfill": (ledger.run_fine_backfill, lambda: Q.fine_backfill()),
     "ledger_append_once": (ledger.run_ledger_append_once, lambda: Q.ledger_append_once()),
