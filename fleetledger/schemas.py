@@ -126,6 +126,9 @@ OUTBOX = _schema(
     ("dt", T.DateType()),
 )
 
+# The outbox as stored: messages partitioned by dt and by the run that wrote them.
+OUTBOX_RUNS = T.StructType([*OUTBOX.fields, T.StructField("run", T.LongType(), True)])
+
 TABLES: dict[str, T.StructType] = {
     "payments": PAYMENTS,
     "rides": RIDES,

@@ -107,3 +107,15 @@ def test_period_messages_show_the_span(spark, inputs):
     msgs = {r.VendorId: r.text for r in digest.period_vendor_messages(period).collect()}
     assert set(msgs) == {"north_1", "south"}
     assert "<b>2025-06-19 - 2025-06-21</b>" in msgs["north_1"]
+
+
+def test_rerun_with_no_messages_empties_the_day(spark, inputs, scratch):
+    out = f"{scratch}/outbox"
+    assert digest.partner_digest_daily(spark, inputs, DAY, out).count() == 2
+    quiet = PartnerInputs(
+        inputs.oper_metrics.withColumn("GMVRides_RUB", F.lit(0).cast("decimal(18,2)")),
+        inputs.minute_pass.limit(0),
+        inputs.recipients,
+    )
+    assert digest.partner_digest_daily(spark, quiet, DAY, out).count() == 0
+    assert digest.read_outbox(spark, out).count() == 0
