@@ -34,6 +34,8 @@ SHORTEST = 20
 CROWD = 24
 #: Segments by round: one more than the edits allowed, then finer ones; 0 stands for single characters.
 SEGMENTS = (2, 24, 0)
+#: Longs of the bitmap that screens lines: four million bits.
+SCREEN_WORDS = 1 << 16
 
 _HAS_WORD = r"[^\x20\x09-\x0D]"
 
@@ -69,8 +71,8 @@ def _keys(segments: int) -> str:
     return f"concat({under('n')}, {under('(n - 1)')})"
 
 
-def _meetings(keyed: DataFrame, crowd: int | None) -> tuple[DataFrame, DataFrame]:
-    """Pairs (x, y) of lines (column a) under a common key, and the lines of larger crowds."""
+def _meetings(keyed: DataFrame, crowd: int | None) -> DataFrame:
+    """Pairs (x, y) of lines (column a) under a common key; lines of larger crowds as (x, null)."""
     # The counts and the join below read one shuffle.
     entries = keyed.select("a", F.explode("keys").alias("key")).repartition("key")
     sizes = entries.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
@@ -79,9 +81,22 @@ def _meetings(keyed: DataFrame, crowd: int | None) -> tuple[DataFrame, DataFrame
     groups = few.groupBy("key").agg(F.sort_array(F.collect_set("a")).alias("ids"))
     pairs = groups.select(
         F.inline(F.expr("flatten(transform(ids, (x, i) -> transform(slice(ids, i + 2, size(ids)), y -> struct(x, y))))"))
-    )
-    crowded = members.where(F.col("size") > crowd) if crowd else members.where("false")
-    return pairs.toDF("x", "y").distinct(), crowded.select("a").distinct()
+    ).toDF("x", "y")
+    if not crowd:
+        return cut_lineage(pairs)
+    crowded = members.where(F.col("size") > crowd).select("a").distinct()
+    return cut_lineage(pairs.union(crowded.select("a", F.lit(None).cast("long"))))
+
+
+def _screened(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The named lines whose `a` is among the wanted ones, and a few others.
+
+    A bitmap of SCREEN_WORDS longs, so of a fixed size, is broadcast: most lines are
+    nobody's candidate and their texts need not be shuffled to find that out.
+    """
+    word, bit = F.pmod("a", F.lit(SCREEN_WORDS)), F.expr("int(shiftrightunsigned(a, 58))")
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(F.expr("shiftleft(1L, int(shiftrightunsigned(a, 58)))")).alias("bits"))
+    return lines.join(F.broadcast(bitmap), word == F.col("word")).where(F.getbit("bits", bit) == 1).drop("word", "bits")
 
 
 def within_edits(x: str, y: str, edits: int) -> Column:
@@ -119,24 +134,32 @@ def within_edits(x: str, y: str, edits: int) -> Column:
     return F.coalesce(reached.bitwiseAND(end) != 0, F.lit(False))
 
 
-def _close_lines(lines: DataFrame, distinct: DataFrame) -> DataFrame:
-    """Pairs (xa, xb, ya, yb) of different lines that are one edit apart."""
-    pairs, crowded = _meetings(distinct.where("keys IS NOT NULL"), CROWD)
-    pairs, crowded = cut_lineage(pairs), cut_lineage(crowded)
-    wanted = pairs.select(F.col("x").alias("a")).union(pairs.select("y")).union(crowded).distinct()
-    texts = cut_lineage(_named(lines, "line").join(wanted, "a", "left_semi").distinct())
+def _close_lines(lines: DataFrame, keyed: DataFrame) -> DataFrame:
+    """(a, b) of the lines that are one edit from a line whose first document is earlier.
+
+    Of two lines that first occur in the same document, the one with the smaller hash counts as earlier.
+    """
+    met = _meetings(keyed, CROWD)
+    wanted = met.select(F.explode(F.array("x", "y")).alias("a")).where("a IS NOT NULL")
+    found = _screened(_named(lines, "line", "doc_id"), wanted).join(wanted, "a", "left_semi")
+    texts = cut_lineage(found.groupBy("a", "b", "line").agg(F.min("doc_id").alias("first")))
+    pairs, crowded = met.where("y IS NOT NULL"), met.where("y IS NULL").select(F.col("x").alias("a"))
     for segments in SEGMENTS[1:]:
         if crowded.isEmpty():
             break
-        keyed = texts.join(crowded, "a", "left_semi").withColumn("n", F.length("line"))
-        more, crowded = _meetings(keyed.select("a", F.expr(_keys(segments)).alias("keys")), CROWD if segments else None)
-        pairs, crowded = pairs.union(cut_lineage(more)), cut_lineage(crowded)
-    sides = [
-        texts.select(F.col("a").alias(f"{side}a"), F.col("b").alias(f"{side}b"), F.split("line", "").alias(side))
-        for side in "xy"
-    ]
-    pairs = pairs.distinct().toDF("xa", "ya")
-    return pairs.join(sides[0], "xa").join(sides[1], "ya").where(within_edits("x", "y", 1)).select("xa", "xb", "ya", "yb")
+        finer = texts.join(crowded, "a", "left_semi").withColumn("n", F.length("line"))
+        met = _meetings(finer.select("a", F.expr(_keys(segments)).alias("keys")), CROWD if segments else None)
+        pairs = pairs.union(met.where("y IS NOT NULL"))
+        crowded = met.where("y IS NULL").select(F.col("x").alias("a"))
+    # Lines one edit apart also share a key of the finer segments, which is quick to see.
+    sides = texts.withColumn("n", F.length("line")).select(
+        "a", F.struct("first", "a", "b").alias("order"), F.expr(_keys(SEGMENTS[1])).alias("keys"), F.split("line", "").alias("letters")
+    )
+    both = pairs.distinct().join(sides.toDF("x", "x_order", "x_keys", "x_letters"), "x").join(
+        sides.toDF("y", "y_order", "y_keys", "y_letters"), "y"
+    )
+    close = both.where(F.arrays_overlap("x_keys", "y_keys")).where(within_edits("x_letters", "y_letters", 1))
+    return close.select(F.greatest("x_order", "y_order").alias("later")).select("later.a", "later.b").distinct()
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -151,18 +174,11 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
         .groupBy("a", "b")
         .agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("uses"), *[F.max(name).alias(name) for name in keys])
     )
-    close = _close_lines(lines, distinct.select("a", F.when(F.col(keys[0]).isNotNull(), F.array(*keys)).alias("keys")))
-    firsts = distinct.select("a", "b", "first")
-    dated = close.join(firsts.toDF("xa", "xb", "xf"), ["xa", "xb"]).join(firsts.toDF("ya", "yb", "yf"), ["ya", "yb"])
-    x_later = F.struct("xf", "xa", "xb") > F.struct("yf", "ya", "yb")
-    later = dated.select(
-        F.when(x_later, F.col("xa")).otherwise(F.col("ya")).alias("a"),
-        F.when(x_later, F.col("xb")).otherwise(F.col("yb")).alias("b"),
-        F.lit(True).alias("close"),
-    ).distinct()
-    marked = distinct.select("a", "b", "first", "uses").join(later, ["a", "b"], "left").where("uses > 1 OR close")
+    close = _close_lines(lines, distinct.where(F.col(keys[0]).isNotNull()).select("a", F.array(*keys).alias("keys")))
+    # The documents after `first` lose the line; where it is null, all do.
+    marked = distinct.where("uses > 1").select("a", "b", "first").union(close.select("a", "b", F.lit(None).cast("long")))
     return (
-        _named(lines, "doc_id").join(marked, ["a", "b"]).where("close OR doc_id > first")
+        _named(lines, "doc_id").join(marked, ["a", "b"]).where("first IS NULL OR doc_id > first")
         .groupBy("doc_id").agg(F.collect_set("a").alias("gone"))
     )
 
