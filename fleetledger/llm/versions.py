@@ -3,9 +3,10 @@
 A text's paragraph digests go into a small table whose cells hold a count and two
 exclusive-ors. Tables of two versions subtract cell by cell, which cancels all common
 paragraphs; peeling cells with a single digest left then recovers those that differ.
-If too many differ to be recovered, both versions are sketched again in larger tables:
-the digests are dealt to groups of a few, each with a table of its own, and a group
-that fails again gets a table twice as large.
+The first table has room for all digests of both versions. Where peeling gets stuck all
+the same, as now and then happens, both are sketched again in larger tables: the digests
+are dealt to groups of a few, each with a table of its own, and a group that fails again
+gets a table twice as large.
 
 Defined results for unusual rows: a null text counts as an empty one, without
 paragraphs; two empty texts are alike (1.0); repeated paragraphs count once; an empty
@@ -14,7 +15,7 @@ table gives an empty result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Cells of the fingerprint's table, and of a group's table by attempt; multiples of three.
@@ -22,6 +23,9 @@ CELLS = 12
 GROUP_CELLS = (24, 48, 96, 192)
 #: Digests of one version in a group, on average.
 GROUP = 6
+#: Rounds of peeling in the first table. It has room to spare, as empty cells take no
+#: memory, so that almost no digest is left after them.
+ROUNDS = 5
 
 
 def digests(text: Column) -> Column:
@@ -69,7 +73,7 @@ def _compared(a: str, b: str, cells: int) -> str:
 
 
 def differing(a: str, b: str) -> Column:
-    """The digests that only one of two columns of `digests` has, found by peeling."""
+    """The digests that only one of two columns of `digests` has, from tables per group."""
     groups = f"greatest(size({a}), size({b})) div {GROUP} + 1"
     pair = "g.a", "g.b"
     # A group whose largest table fails, which takes over a hundred digests in it, is compared as it is.
@@ -80,7 +84,7 @@ def differing(a: str, b: str) -> Column:
         f"filter({a}, x -> pmod(x.d, {groups}) = k) AS a, filter({b}, x -> pmod(x.d, {groups}) = k) AS b))"
     )
     larger = f"flatten(transform({split}, g -> coalesce({', '.join(attempts)}, {plain})))"
-    return F.expr(f"coalesce({_compared(a, b, CELLS)}, {larger})")
+    return F.expr(larger)
 
 
 def fingerprint(items: str) -> Column:
@@ -89,19 +93,76 @@ def fingerprint(items: str) -> Column:
     return F.expr(f"lower(array_join(transform({cells}, s -> lpad(hex(s.n), 4, '0') || lpad(hex(s.d), 16, '0')), ''))")
 
 
-def likeness(a: str, b: str) -> Column:
-    """The share of the two versions' paragraphs that both have: 1 if all, 0 if none."""
-    return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(1 - F.size(differing(a, b)) / (F.size(a) + F.size(b)))
+def count_differing(pairs: DataFrame, keys: list[str]) -> DataFrame:
+    """(keys, differing): how many digests only one side has; null if peeling got stuck.
+
+    `pairs` has the keys and two columns of `digests`, `a` and `b`. The cells of all
+    tables are rows, and subtracting, peeling and removing are sums and exclusive-ors
+    over them. A round peels one third of each table, where a digest has one cell only,
+    so none is removed twice. If `pairs` is partitioned by keys, nothing is shuffled.
+    """
+    third = "2 * (size(a) + size(b)) + 8"
+    signed = "concat(transform(a, x -> struct(x.d, x.c, 1 AS n)), transform(b, x -> struct(x.d, x.c, -1 AS n)))"
+    place = "int(pmod(shiftright(c, 20 * {part}), third))"
+    cells = (
+        pairs.select(*keys, F.expr(third).alias("third"), F.inline(F.expr(signed)))
+        .select(*keys, "third", "d", "c", "n", F.explode(F.array(F.lit(0), F.lit(1), F.lit(2))).alias("part"))
+        .select(*keys, "third", "part", F.expr(place.format(part="part")).alias("cell"), "d", "c", "n")
+    )
+
+    def summed(rows: DataFrame) -> DataFrame:
+        sums = rows.groupBy(*keys, "third", "part", "cell").agg(
+            F.bit_xor("d").alias("d"), F.bit_xor("c").alias("c"), F.sum("n").alias("n")
+        )
+        return sums.where("n != 0 OR d != 0")
+
+    cells = summed(cells)
+    for step in range(ROUNDS):
+        now = step % 3
+        # A digest on its own moves to part 3, where they are counted, and leaves its other cells.
+        leaves = [
+            f"struct({part} AS part, {place.format(part=part)} AS cell, d AS d, c AS c, -n AS n)" for part in range(3) if part != now
+        ]
+        peeled = f"array(struct(3 AS part, 0 AS cell, 0L AS d, 0L AS c, 1L AS n), {', '.join(leaves)})"
+        stays = "array(struct(part AS part, cell AS cell, d AS d, c AS c, n AS n))"
+        moved = F.expr(f"if(part = {now} AND abs(n) = 1 AND xxhash64(d) = c, {peeled}, {stays})")
+        cells = summed(cells.select(*keys, "third", F.inline(moved)))
+    left = F.count_if(F.col("part") < 3)
+    return cells.groupBy(*keys).agg(F.when(left == 0, F.coalesce(F.sum("n"), F.lit(0))).alias("differing"))
 
 
 def compare_versions(rows: DataFrame, keep: list[str], text: str, others: dict[str, str]) -> DataFrame:
     """The `keep` columns, the text's `fingerprint`, and for each other text column its likeness.
 
+    The likeness is the share of both texts' paragraphs that the other has too, from 0 to 1.
     `others` maps a text column to the name of its likeness; `<column>_fingerprint` is added too.
     """
-    found = rows.select(*keep, digests(F.col(text)).alias("own"), *[digests(F.col(o)).alias(f"{o}_digests") for o in others])
-    return found.select(
+    names = {other: f"{other}_digests" for other in others}
+    found = rows.select(
+        *keep, digests(F.col(text)).alias("own"), *[digests(F.col(other)).alias(name) for other, name in names.items()]
+    )
+    # Rows are told apart by a hash and their number under it, so ids may be null or repeated.
+    same = Window.partitionBy("row_hash").orderBy(*keep)
+    found = (
+        found.withColumn("row_hash", F.xxhash64(*keep)).repartition("row_hash").withColumn("row_copy", F.row_number().over(same))
+    )
+    keys = ["row_hash", "row_copy"]
+    pairs = found.select(*keys, F.inline(F.array(*[
+        F.struct(F.lit(k).alias("other"), F.col("own").alias("a"), F.col(name).alias("b")) for k, name in enumerate(names.values())
+    ])))
+    counts = count_differing(pairs, [*keys, "other"]).groupBy(*keys).agg(*[
+        F.struct(F.count_if(F.col("other") == k).alias("rows"), F.max(F.when(F.col("other") == k, F.col("differing"))).alias("n")).alias(f"count{k}")
+        for k in range(len(names))
+    ])
+    joined = found.join(counts, keys, "left")
+    likeness = []
+    for k, (other, name) in enumerate(names.items()):
+        total = F.size("own") + F.size(name)
+        # No cell is left of versions without a difference.
+        known = F.when(F.coalesce(F.col(f"count{k}.rows"), F.lit(0)) == 0, 0).otherwise(F.col(f"count{k}.n"))
+        differ = F.coalesce(known, F.size(differing("own", name)))
+        likeness.append(F.when(total == 0, 1.0).otherwise(1 - differ / total).alias(others[other]))
+    return joined.select(
         *keep, fingerprint("own").alias("fingerprint"),
-        *[fingerprint(f"{o}_digests").alias(f"{o}_fingerprint") for o in others],
-        *[likeness("own", f"{o}_digests").alias(name) for o, name in others.items()],
+        *[fingerprint(name).alias(f"{other}_fingerprint") for other, name in names.items()], *likeness,
     )
