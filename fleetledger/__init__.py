@@ -7,7 +7,7 @@ The package is a set of ``DataFrame -> DataFrame`` transforms with I/O at the ed
 * ``functions`` - ``Column`` helpers: business dates, keyword folding, money rules,
   locale numbers, message formatting, URL splitting, month periods.
 * ``operators`` - reusable relational building blocks that Spark has no single
-  operator for: the skew-safe as-of join, size-checked broadcast lookups,
+  operator for: the skew-safe as-of join, dimension lookups,
   distributed row numbering, numeric type profiling.
 * ``plans``     - the reports and jobs: fine report and its variants, partner KPIs
   and digest, ledger import/append/backfill/export, ingestion, link analytics.

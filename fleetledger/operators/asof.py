@@ -15,10 +15,8 @@ rows, so the work is split by **(key, time bucket)**:
 2. *Carry from earlier buckets.* Events are pre-aggregated to their latest per
    (key, bucket) with a map-side partial aggregate. A running ``max`` over those
    summaries, per key and ordered by bucket, gives the latest event of any earlier
-   bucket. That window holds one row per bucket of a key, not one per event. The
-   events are cut to the probe keys first; with adaptive execution that join is
-   a broadcast when the keys are few and is split by skew handling otherwise
-   (``spark.sql.adaptive.skewJoin.enabled``, on in the recommended settings).
+   bucket. That window holds one row per bucket of a key, not one per event. Only the
+   summaries are cut to the probe keys, so no join sees a key's single events.
 3. The match is the greater of the two.
 
 The event struct orders by its fields in order, so passing
@@ -87,16 +85,14 @@ def latest_before(
         .drop(_EVENT)
     )
 
-    # 2. latest event of any earlier bucket of the key. Events are first cut to
-    # the probe keys. AQE decides that join from measured sizes: it broadcasts the
-    # keys when they are few (a daily load), so no event row moves, and otherwise
-    # splits the partition of a hot key across tasks. The per-(key, bucket)
-    # summaries then hold at most one row per bucket of any key.
+    # 2. latest event of any earlier bucket of the key. The events are summed up per
+    # (key, bucket) before they meet the probe keys: grouped by the key alone, a busy
+    # key's events would all go to one task.
     probe_keys = probe_buckets.select(key).distinct()
     summaries = (
-        ev.join(probe_keys, key, "left_semi")
-        .groupBy(key, _BUCKET)
+        ev.groupBy(key, _BUCKET)
         .agg(F.max(_EVENT).alias(_BEST))
+        .join(probe_keys, key, "left_semi")
         .withColumn(_TAG, F.lit(1))
     )
     by_bucket = Window.partitionBy(key).orderBy(_BUCKET, _TAG).rowsBetween(Window.unboundedPreceding, 0)

@@ -1,45 +1,8 @@
-"""Dimension lookups with a checked broadcast.
-
-Dimension tables (organisations, currencies, countries, cities, vendor documents)
-are small, but nothing stops one from growing. A side is broadcast only after a
-cheap bounded count proves it small; otherwise the join is left to the planner,
-which shuffles both sides (and AQE may still pick a broadcast at run time from
-measured sizes).
-"""
+"""Dimension lookups."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Rows of a projected dimension that are safe to ship to every executor.
-BROADCAST_MAX_ROWS = 200_000
-
-
-# Results of past checks, keyed by the plan and the exact files it reads, so a
-# dimension read by several jobs of one session is counted once, and new or
-# changed files lead to a fresh count.
-_checked: dict[tuple, bool] = {}
-_MEMO_LIMIT = 1024
-
-
-def is_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Whether ``df`` has at most ``max_rows`` rows.
-
-    The count stops after ``max_rows + 1`` rows, so the check itself stays cheap
-    even when the table turns out to be large.
-    """
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    if key not in _checked:
-        if len(_checked) >= _MEMO_LIMIT:
-            _checked.clear()
-        _checked[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _checked[key]
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``."""
-    return F.broadcast(df) if is_small(df, max_rows) else df
 
 
 def unique_by(df: DataFrame, *keys: str) -> DataFrame:

@@ -1,21 +1,25 @@
 """Approximate distinct counts for dashboards over long ranges.
 
-``approx_count_distinct`` keeps a HyperLogLog++ sketch per group and merges
-sketches map-side, so no group's distinct values are ever gathered in one place.
-A relative standard deviation of 1% keeps every estimate well inside 10% of the
-exact count.
+Each group keeps a HyperLogLog sketch, and sketches are merged map-side, so no group's
+distinct values are ever gathered in one place. With 2^14 registers the estimates of
+small groups are exact but for rounding, and those of large ones well inside 10%.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.functions import dates
 from fleetledger.plans.fines import fines_in_range
 from fleetledger.sources.tables import read_table
 
-RELATIVE_SD = 0.01
+#: Binary logarithm of a sketch's registers.
+SKETCH_BITS = 14
+
+
+def _distinct_estimate(column: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, F.lit(SKETCH_BITS))).cast("double")
 
 
 def fine_users_approx(payments: DataFrame, ds=None, de=None, fold: str = "ascii") -> DataFrame:
@@ -23,7 +27,7 @@ def fine_users_approx(payments: DataFrame, ds=None, de=None, fold: str = "ascii"
     return (
         fines_in_range(payments, ds, de, fold, columns=["account_id", "vendor_key"])
         .groupBy("business_date", "vendor_key")
-        .agg(F.approx_count_distinct("account_id", RELATIVE_SD).cast("double").alias("accounts_est"))
+        .agg(_distinct_estimate("account_id").alias("accounts_est"))
     )
 
 
@@ -33,7 +37,7 @@ def daily_riders_approx(rides: DataFrame) -> DataFrame:
     return (
         rides.filter(F.col("created_utc").isNotNull())
         .groupBy(dates.business_date("created_utc").alias("business_date"), "city_id")
-        .agg(F.approx_count_distinct("account_id", RELATIVE_SD).cast("double").alias("riders_est"))
+        .agg(_distinct_estimate("account_id").alias("riders_est"))
     )
 
 

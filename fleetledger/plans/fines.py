@@ -15,7 +15,7 @@ payment rows (hashed on the payment's columns, so skew-free) and the as-of join,
 which is split by (account, hour) so that one huge account never lands in one
 task. The
 per-account-and-day winner is a ``max`` aggregate with map-side partial
-aggregation. Dimensions are broadcast only after a bounded row count.
+aggregation. Whether a dimension is broadcast is left to Spark, which knows its size.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from fleetledger import schemas
 from fleetledger.functions import dates, money, text
 from fleetledger.operators.asof import latest_before
-from fleetledger.operators.lookups import broadcast_if_small, unique_by
+from fleetledger.operators.lookups import unique_by
 from fleetledger.schemas import LEDGER_COLUMNS
 from fleetledger.sources.tables import FineInputs
 
@@ -79,7 +79,7 @@ def fines_in_range(
 def rides_in_known_cities(rides: DataFrame, locations: DataFrame, de: dates.DateLike | None = None) -> DataFrame:
     """Rides that can be matched: known account and time, a city present in
     ``locations``, starting before the end of the report range."""
-    cities = broadcast_if_small(locations.select("city_id", "city"))
+    cities = locations.select("city_id", "city")
     return (
         rides.filter(F.col("account_id").isNotNull())
         .filter(dates.before_business_end("created_utc", de))
@@ -134,7 +134,7 @@ def attach_latest_ride_from_state(fines: DataFrame, rides_since: DataFrame, stat
 
 
 def orgs_by_vendor(orgs: DataFrame) -> DataFrame:
-    return broadcast_if_small(unique_by(orgs.select("vendor_key", "vendor_id", "company_name"), "vendor_key"))
+    return unique_by(orgs.select("vendor_key", "vendor_id", "company_name"), "vendor_key")
 
 
 def _winner_struct(*payload: str) -> Column:
@@ -207,10 +207,8 @@ def payment_money_totals(payments: DataFrame) -> DataFrame:
 
 def with_country(df: DataFrame, currency: DataFrame, country: DataFrame, currency_col: str = "currency") -> DataFrame:
     """Left lookups: currency culture -> country code -> country (NULL when unmatched)."""
-    codes = broadcast_if_small(
-        currency.select(F.col("currency_culture").alias(currency_col), "country_code")
-    )
-    names = broadcast_if_small(country.select("country_code", "country"))
+    codes = currency.select(F.col("currency_culture").alias(currency_col), "country_code")
+    names = country.select("country_code", "country")
     return df.join(codes, currency_col, "left").join(names, "country_code", "left")
 
 
@@ -371,7 +369,7 @@ def vendor_tax_ids(vendor_docs: DataFrame) -> DataFrame:
 
 def attach_inn(core: DataFrame, vendor_docs: DataFrame) -> DataFrame:
     """Add INN by the vendor's document; rows whose vendor has no document drop."""
-    docs = broadcast_if_small(vendor_tax_ids(vendor_docs))
+    docs = vendor_tax_ids(vendor_docs)
     return core.join(docs, "vendor_id").select(*LEDGER_COLUMNS)
 
 
@@ -444,7 +442,7 @@ def dropped_fines(inputs: FineInputs, ds=None, de=None, fold: str = "ascii") ->
     winners = with_ride.groupBy("account_id", "business_date").agg(
         F.max(_winner_struct("vendor_id")).alias("w")
     ).select(F.col("w.payment_id").alias("payment_id"), F.col("w.vendor_id").alias("vendor_id"), F.lit(True).alias("_won"))
-    docs = broadcast_if_small(vendor_tax_ids(inputs.vendor_docs).select("vendor_id").distinct()).withColumn(
+    docs = vendor_tax_ids(inputs.vendor_docs).select("vendor_id").distinct().withColumn(
         "_doc", F.lit(True)
     )
     judged = (
@@ -696,7 +694,7 @@ def vendors_without_documents(inputs: FineInputs, ds=None, de=None, fold: str =
     fines can never reach the report, with the number of fines of the range they
     hold. Sorted by nothing; one row per vendor_key."""
     orgs = unique_by(inputs.orgs.select("vendor_key", "vendor_id", "company_name"), "vendor_key")
-    docs = broadcast_if_small(vendor_tax_ids(inputs.vendor_docs).select("vendor_id").distinct()).withColumn(
+    docs = vendor_tax_ids(inputs.vendor_docs).select("vendor_id").distinct().withColumn(
         "_doc", F.lit(True)
     )
     missing = orgs.join(docs, "vendor_id", "left").filter(F.col("_doc").isNull()).drop("_doc")
@@ -715,10 +713,8 @@ def top_fined_accounts(payments: DataFrame, ds=None, de=None, k: int = 20, fold:
     account id), with their fine total and share of all fines. Spark computes the
     top ``k`` per partition and merges only those, so no account list is gathered;
     the denominator of the share is one count."""
-    fines = fines_in_range(payments, ds, de, fold, columns=["account_id", "debit_bonus", "debit_fiat"]).filter(
-        F.col("account_id").isNotNull()
-    )
-    per_account = fines.groupBy("account_id").agg(
+    fines = fines_in_range(payments, ds, de, fold, columns=["account_id", "debit_bonus", "debit_fiat"])
+    per_account = fines.filter(F.col("account_id").isNotNull()).groupBy("account_id").agg(
         F.count(F.lit(1)).alias("fines"), money.sum_money(money.debit_total()).alias("fine_total")
     )
     total = fines.count()
