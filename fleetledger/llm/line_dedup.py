@@ -33,7 +33,7 @@ SHORTEST = 20
 #: Lines under one key that are still paired up.
 CROWD = 24
 #: Segments by round: one more than the edits allowed, then finer ones; 0 stands for single characters.
-SEGMENTS = (2, 24, 0)
+SEGMENTS = (2, 24, 192, 0)
 #: Longs of the bitmap that screens lines: four million bits.
 SCREEN_WORDS = 1 << 16
 
@@ -105,14 +105,20 @@ def within_edits(x: str, y: str, edits: int) -> Column:
     State e has a bit per diagonal of the band, set if that diagonal can be reached with
     e edits. One character of y moves all diagonals at once.
     """
+    # Bound once per pair: the optimizer may put a whole expression where a column is named.
+    both = F.array(F.struct(F.col(x).alias("x"), F.col(y).alias("y")))
+    return F.get(F.transform(both, lambda pair: _within(pair["x"], pair["y"], edits)), F.lit(0))
+
+
+def _within(x: Column, y: Column, edits: int) -> Column:
     width = 2 * edits + 1
     band = F.lit((1 << width) - 1)
 
     def step(state: Column, at: Column) -> Column:
-        letter = F.get(F.col(y), at)
+        letter = F.get(y, at)
         same = reduce(
             Column.bitwiseOR,
-            [F.when(F.get(F.col(x), at + (d - edits)) == letter, 1 << d).otherwise(0) for d in range(width)],
+            [F.when(F.get(x, at + (d - edits)) == letter, 1 << d).otherwise(0) for d in range(width)],
         )
         rows = [state["e0"].bitwiseAND(same)]
         for e in range(1, edits + 1):
@@ -130,7 +136,7 @@ def within_edits(x: str, y: str, edits: int) -> Column:
         start, step, lambda state: state[f"e{edits}"],
     )
     # The end lies on the diagonal that the lengths' difference gives.
-    end = F.when(F.abs(F.size(x) - F.size(y)) <= edits, F.expr(f"shiftleft(1, {edits} + size({x}) - size({y}))"))
+    end = F.when(F.abs(F.size(x) - F.size(y)) <= edits, F.call_function("shiftleft", F.lit(1), edits + F.size(x) - F.size(y)))
     return F.coalesce(reached.bitwiseAND(end) != 0, F.lit(False))
 
 
@@ -151,14 +157,12 @@ def _close_lines(lines: DataFrame, keyed: DataFrame) -> DataFrame:
         met = _meetings(finer.select("a", F.expr(_keys(segments)).alias("keys")), CROWD if segments else None)
         pairs = pairs.union(met.where("y IS NOT NULL"))
         crowded = met.where("y IS NULL").select(F.col("x").alias("a"))
-    # Lines one edit apart also share a key of the finer segments, which is quick to see.
-    sides = texts.withColumn("n", F.length("line")).select(
-        "a", F.struct("first", "a", "b").alias("order"), F.expr(_keys(SEGMENTS[1])).alias("keys"), F.split("line", "").alias("letters")
-    )
-    both = pairs.distinct().join(sides.toDF("x", "x_order", "x_keys", "x_letters"), "x").join(
-        sides.toDF("y", "y_order", "y_keys", "y_letters"), "y"
-    )
-    close = both.where(F.arrays_overlap("x_keys", "y_keys")).where(within_edits("x_letters", "y_letters", 1))
+    sides = texts.select("a", F.struct("first", "a", "b").alias("order"), "line")
+    both = pairs.distinct().join(sides.toDF("x", "x_order", "x_line"), "x").join(sides.toDF("y", "y_order", "y_line"), "y")
+    # Most pairs are far apart, which the built-in bounded distance finds soonest.
+    near = both.where(F.levenshtein("x_line", "y_line", 1) >= 0)
+    letters = near.select("x_order", "y_order", F.split("x_line", "").alias("x"), F.split("y_line", "").alias("y"))
+    close = letters.where(within_edits("x", "y", 1))
     return close.select(F.greatest("x_order", "y_order").alias("later")).select("later.a", "later.b").distinct()
 
 
