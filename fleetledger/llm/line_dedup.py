@@ -7,8 +7,9 @@ segment is taken out. Pairs that meet are verified by a banded bit-parallel edit
 distance.
 
 Lines of one template can share a segment by the thousand. Such a crowd is never
-paired up: its lines are looked up again with more and shorter segments taken out, and
-at last with single characters, where only lines that differ in that place still meet.
+paired up. As its lines only differ in what was taken out, that part alone is cut into
+shorter segments and looked up again, down to single characters. Lines that still meet
+there are one edit apart, and each needs comparing with the earliest of them only.
 
 The earliest of equal lines stays (smallest document id); a line goes everywhere if an
 earlier line is one edit away. Lines shorter than SHORTEST only go if equal.
@@ -32,8 +33,10 @@ from fleetledger.llm.text import read_documents
 SHORTEST = 20
 #: Lines under one key that are still paired up.
 CROWD = 24
-#: Segments by round: one more than the edits allowed, then finer ones; 0 stands for single characters.
-SEGMENTS = (2, 24, 192, 0)
+#: Segments of a line: one more than the edits allowed.
+SEGMENTS = 2
+#: Segments of what a crowd's lines differ in; up to SHORT characters, each is a segment.
+FINER, SHORT = 32, 64
 #: Longs of the bitmap that screens lines: four million bits.
 SCREEN_WORDS = 1 << 16
 
@@ -53,7 +56,7 @@ def _named(lines: DataFrame, *more: Column | str) -> DataFrame:
     return lines.select(F.xxhash64("line").alias("a"), F.xxhash64("line", F.lit("b")).alias("b"), *more)
 
 
-def _keys(segments: int) -> str:
+def _keys() -> str:
     """SQL for the keys of `line` (of `n` characters) with one segment taken out each time.
 
     As a line may be one character longer than its partner, it is looked up under its
@@ -61,31 +64,73 @@ def _keys(segments: int) -> str:
     """
 
     def under(length: str) -> str:
-        count = str(segments) if segments else length
         return (
-            f"transform(sequence(0, {count} - 1), j -> xxhash64({length}, j,"
-            f" left(line, int(j * {length} div {count})),"
-            f" right(line, {length} - int((j + 1) * {length} div {count}))))"
+            f"transform(sequence(0, {SEGMENTS - 1}), j -> xxhash64({length}, j,"
+            f" left(line, int(j * {length} div {SEGMENTS})),"
+            f" right(line, {length} - int((j + 1) * {length} div {SEGMENTS}))))"
         )
 
     return f"concat({under('n')}, {under('(n - 1)')})"
 
 
-def _meetings(keyed: DataFrame, crowd: int | None) -> DataFrame:
-    """Pairs (x, y) of lines (column a) under a common key; lines of larger crowds as (x, null)."""
+def _meetings(entries: DataFrame, *details: str) -> DataFrame:
+    """Pairs (x, y) of lines (column a) under a common key; lines of larger crowds as x, with key and details."""
     # The counts and the join below read one shuffle.
-    entries = keyed.select("a", F.explode("keys").alias("key")).repartition("key")
+    entries = entries.repartition("key")
     sizes = entries.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = entries.join(sizes, "key")
-    few = members.where(F.col("size") <= crowd) if crowd else members
-    groups = few.groupBy("key").agg(F.sort_array(F.collect_set("a")).alias("ids"))
+    groups = members.where(F.col("size") <= CROWD).groupBy("key").agg(F.sort_array(F.collect_set("a")).alias("ids"))
     pairs = groups.select(
         F.inline(F.expr("flatten(transform(ids, (x, i) -> transform(slice(ids, i + 2, size(ids)), y -> struct(x, y))))"))
     ).toDF("x", "y")
-    if not crowd:
-        return cut_lineage(pairs)
-    crowded = members.where(F.col("size") > crowd).select("a").distinct()
-    return cut_lineage(pairs.union(crowded.select("a", F.lit(None).cast("long"))))
+    crowded = members.where(F.col("size") > CROWD).select(F.col("a").alias("x"), "key", *details)
+    return cut_lineage(pairs.unionByName(crowded, allowMissingColumns=True))
+
+
+def _taken_out(crowded: DataFrame, texts: DataFrame) -> DataFrame:
+    """(a, order, key, width, rest): the part of a crowd's lines that its key leaves out.
+
+    `width` is the part's length in the shorter lines of the crowd; longer ones have a character more.
+    """
+    length = f"(n - slot div {SEGMENTS})"
+    start, end = (f"int((slot % {SEGMENTS} + {k}) * {length} div {SEGMENTS})" for k in (0, 1))
+    lines = crowded.select(F.col("x").alias("a"), "key", "slot").join(texts.withColumn("n", F.length("line")), "a")
+    return lines.select(
+        "a", "order", "key", F.expr(f"{end} - {start}").alias("width"),
+        F.expr(f"substring(line, {start} + 1, n - {start} - ({length} - {end}))").alias("rest"),
+    )
+
+
+def _finer(parts: DataFrame) -> DataFrame:
+    """The parts of crowds, cut up: a row for each of their segments taken out, with the key of all else."""
+    count = f"if(width > {SHORT}, {FINER}, width)"
+    start, end = (f"int((j + {k}) * width div {count})" for k in (0, 1))
+    return parts.select("*", F.explode(F.expr(f"sequence(0, {count} - 1)")).alias("j")).select(
+        "a", "order",
+        F.expr(f"xxhash64(key, j, left(rest, {start}), right(rest, width - {end}))").alias("key"),
+        F.expr(f"{end} - {start}").alias("width"),
+        F.expr(f"substring(rest, {start} + 1, length(rest) - {start} - (width - {end}))").alias("rest"),
+    )
+
+
+def _one_apart(parts: DataFrame) -> DataFrame:
+    """Pairs (x, y) of lines that are equal but for one character, or two in the longer ones.
+
+    All short lines of a key are one replacement apart; a long one is one insertion from
+    the short ones whose character it has. Each line is paired with the earliest such line.
+    """
+    letters = F.split("rest", "")
+    shorter = F.length("rest") == 1
+    found = parts.select(
+        "a", "order", "key", shorter.alias("shorter"),
+        F.explode(F.when(shorter, F.concat(F.array(F.lit("")), letters)).otherwise(F.array_distinct(letters))).alias("letter"),
+    )
+    earliest = found.groupBy("key", "letter").agg(
+        F.min(F.when(F.col("shorter"), F.col("order"))).alias("short"), F.min(F.when(~F.col("shorter"), F.col("order"))).alias("long")
+    )
+    partner = F.when(F.col("shorter") & (F.col("letter") != ""), F.col("long.a")).otherwise(F.col("short.a"))
+    pairs = found.join(earliest, ["key", "letter"]).select("a", partner.alias("partner")).where("a != partner")
+    return pairs.select(F.least("a", "partner").alias("x"), F.greatest("a", "partner").alias("y"))
 
 
 def _screened(lines: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -145,20 +190,19 @@ def _close_lines(lines: DataFrame, keyed: DataFrame) -> DataFrame:
 
     Of two lines that first occur in the same document, the one with the smaller hash counts as earlier.
     """
-    met = _meetings(keyed, CROWD)
+    met = _meetings(keyed, "slot")
     wanted = met.select(F.explode(F.array("x", "y")).alias("a")).where("a IS NOT NULL")
     found = _screened(_named(lines, "line", "doc_id"), wanted).join(wanted, "a", "left_semi")
-    texts = cut_lineage(found.groupBy("a", "b", "line").agg(F.min("doc_id").alias("first")))
-    pairs, crowded = met.where("y IS NOT NULL"), met.where("y IS NULL").select(F.col("x").alias("a"))
-    for segments in SEGMENTS[1:]:
-        if crowded.isEmpty():
-            break
-        finer = texts.join(crowded, "a", "left_semi").withColumn("n", F.length("line"))
-        met = _meetings(finer.select("a", F.expr(_keys(segments)).alias("keys")), CROWD if segments else None)
-        pairs = pairs.union(met.where("y IS NOT NULL"))
-        crowded = met.where("y IS NULL").select(F.col("x").alias("a"))
-    sides = texts.select("a", F.struct("first", "a", "b").alias("order"), "line")
-    both = pairs.distinct().join(sides.toDF("x", "x_order", "x_line"), "x").join(sides.toDF("y", "y_order", "y_line"), "y")
+    firsts = found.groupBy("a", "b", "line").agg(F.min("doc_id").alias("first"))
+    texts = cut_lineage(firsts.select("a", F.struct("first", "a", "b").alias("order"), "line"))
+    pairs = met.where("y IS NOT NULL").select("x", "y")
+    crowds = _taken_out(met.where("y IS NULL"), texts)
+    while not crowds.isEmpty():
+        finer = _finer(crowds)
+        met = _meetings(finer.where("width > 1"), "order", "width", "rest")
+        pairs = pairs.union(met.where("y IS NOT NULL").select("x", "y")).union(_one_apart(finer.where("width = 1")))
+        crowds = met.where("y IS NULL").withColumnRenamed("x", "a")
+    both = pairs.distinct().join(texts.toDF("x", "x_order", "x_line"), "x").join(texts.toDF("y", "y_order", "y_line"), "y")
     # Most pairs are far apart, which the built-in bounded distance finds soonest.
     near = both.where(F.levenshtein("x_line", "y_line", 1) >= 0)
     letters = near.select("x_order", "y_order", F.split("x_line", "").alias("x"), F.split("y_line", "").alias("y"))
@@ -169,16 +213,17 @@ def _close_lines(lines: DataFrame, keyed: DataFrame) -> DataFrame:
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """(doc_id, gone): the hashes of each document's lines that an earlier document has, or nearly has."""
     lines = _lines(documents)
-    coarse = F.when(F.length("line") >= SHORTEST, F.expr(_keys(SEGMENTS[0])))
+    coarse = F.when(F.length("line") >= SHORTEST, F.expr(_keys()))
     named = _named(lines.withColumn("n", F.length("line")), "doc_id", coarse.alias("keys"))
     # Fixed-size columns only, so that the lines are summed up in hash tables.
-    keys = [f"k{k}" for k in range(2 * SEGMENTS[0])]
+    keys = [f"k{k}" for k in range(2 * SEGMENTS)]
     distinct = cut_lineage(
         named.select("a", "b", "doc_id", *[F.get("keys", F.lit(k)).alias(name) for k, name in enumerate(keys)])
         .groupBy("a", "b")
         .agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("uses"), *[F.max(name).alias(name) for name in keys])
     )
-    close = _close_lines(lines, distinct.where(F.col(keys[0]).isNotNull()).select("a", F.array(*keys).alias("keys")))
+    keyed = distinct.where(F.col(keys[0]).isNotNull()).select("a", F.posexplode(F.array(*keys)).alias("slot", "key"))
+    close = _close_lines(lines, keyed)
     # The documents after `first` lose the line; where it is null, all do.
     marked = distinct.where("uses > 1").select("a", "b", "first").union(close.select("a", "b", F.lit(None).cast("long")))
     return (

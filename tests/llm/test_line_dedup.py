@@ -1,3 +1,4 @@
+import os
 import random
 
 from pyspark.sql import functions as F
@@ -6,6 +7,11 @@ from fleetledger.llm.line_dedup import CROWD, drop_repeated_lines, within_edits
 
 
 def edit_distance(x: str, y: str) -> int:
+    """The full distance, without the common start and end of both."""
+    start = len(os.path.commonprefix([x, y]))
+    x, y = x[start:][::-1], y[start:][::-1]
+    end = len(os.path.commonprefix([x, y]))
+    x, y = x[end:], y[end:]
     row = list(range(len(y) + 1))
     for i, a in enumerate(x, 1):
         last, row[0] = row[0], i
@@ -63,6 +69,16 @@ def test_equal_and_close_lines_go_but_the_first(spark):
     assert {row.doc_id: row.text for row in found.collect()} == expected(texts)
 
 
+def test_crowd_that_differs_in_one_place_of_long_lines(spark):
+    random.seed(7)
+    before, after = "a long template goes on and on " * 12, " and ends the same way" * 9
+    # Letters of a small alphabet in one place: some lines are one edit apart, most are not.
+    middles = ["".join(random.choices("abcd", k=random.choice([4, 5]))) for _ in range(150)]
+    texts = {doc_id: before + middle + after for doc_id, middle in enumerate(middles)}
+    found = drop_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    assert {row.doc_id: row.text for row in found.collect()} == expected(texts)
+
+
 def test_unusual_rows(spark):
     rows = [(1, None), (None, "a line of a document without an id"), (2, ""), (3, "same\n\n\nsame"), (3, "same\n\n\nsame"), (4, "same")]
     found = drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
