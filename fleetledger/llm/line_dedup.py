@@ -56,35 +56,30 @@ def _named(lines: DataFrame, *more: Column | str) -> DataFrame:
     return lines.select(F.xxhash64("line").alias("a"), F.xxhash64("line", F.lit("b")).alias("b"), *more)
 
 
-def _keys() -> str:
-    """SQL for the keys of `line` (of `n` characters) with one segment taken out each time.
+def _keys() -> list[Column]:
+    """The keys of `line` (of `n` characters) with one of its SEGMENTS halves taken out each time.
 
     As a line may be one character longer than its partner, it is looked up under its
     own length and under the one below, for which it leaves out one character more.
     """
-
-    def under(length: str) -> str:
-        return (
-            f"transform(sequence(0, {SEGMENTS - 1}), j -> xxhash64({length}, j,"
-            f" left(line, int(j * {length} div {SEGMENTS})),"
-            f" right(line, {length} - int((j + 1) * {length} div {SEGMENTS}))))"
-        )
-
-    return f"concat({under('n')}, {under('(n - 1)')})"
+    rest = "right(line, {0} - {0} div 2)", "left(line, {0} div 2)"
+    return [F.expr(f"xxhash64({n}, {j}, {rest[j].format(n)})") for n in ("n", "(n - 1)") for j in range(SEGMENTS)]
 
 
 def _meetings(entries: DataFrame, *details: str) -> DataFrame:
     """Pairs (x, y) of lines (column a) under a common key; lines of larger crowds as x, with key and details."""
-    # The counts and the join below read one shuffle.
+    # The counts, the join and the groups below need one shuffle.
     entries = entries.repartition("key")
     sizes = entries.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    members = entries.join(sizes, "key")
-    groups = members.where(F.col("size") <= CROWD).groupBy("key").agg(F.sort_array(F.collect_set("a")).alias("ids"))
-    pairs = groups.select(
-        F.inline(F.expr("flatten(transform(ids, (x, i) -> transform(slice(ids, i + 2, size(ids)), y -> struct(x, y))))"))
-    ).toDF("x", "y")
-    crowded = members.where(F.col("size") > CROWD).select(F.col("a").alias("x"), "key", *details)
-    return cut_lineage(pairs.unionByName(crowded, allowMissingColumns=True))
+    crowded = F.col("size") > CROWD
+    # A crowd's lines are groups of their own.
+    groups = entries.join(sizes, "key").groupBy("key", crowded.alias("crowded"), F.when(crowded, F.col("a")).alias("alone")).agg(
+        F.sort_array(F.collect_set("a")).alias("ids"), *[F.first(name).alias(name) for name in details]
+    )
+    pairs = "flatten(transform(ids, (x, i) -> transform(slice(ids, i + 2, size(ids)), y -> struct(x, y))))"
+    met = F.expr(f"if(crowded, array(struct(alone AS x, cast(null AS bigint) AS y)), {pairs})")
+    kept = [F.when(F.col("crowded"), F.col(name)).alias(name) for name in ("key", *details)]
+    return cut_lineage(groups.select(F.inline(met).alias("x", "y"), *kept))
 
 
 def _taken_out(crowded: DataFrame, texts: DataFrame) -> DataFrame:
@@ -198,7 +193,7 @@ def _close_lines(lines: DataFrame, keyed: DataFrame) -> DataFrame:
     pairs = met.where("y IS NOT NULL").select("x", "y")
     crowds = _taken_out(met.where("y IS NULL"), texts)
     while not crowds.isEmpty():
-        finer = _finer(crowds)
+        finer = cut_lineage(_finer(crowds))
         met = _meetings(finer.where("width > 1"), "order", "width", "rest")
         pairs = pairs.union(met.where("y IS NOT NULL").select("x", "y")).union(_one_apart(finer.where("width = 1")))
         crowds = met.where("y IS NULL").withColumnRenamed("x", "a")
@@ -213,16 +208,14 @@ def _close_lines(lines: DataFrame, keyed: DataFrame) -> DataFrame:
 def repeated_lines(documents: DataFrame) -> DataFrame:
     """(doc_id, gone): the hashes of each document's lines that an earlier document has, or nearly has."""
     lines = _lines(documents)
-    coarse = F.when(F.length("line") >= SHORTEST, F.expr(_keys()))
-    named = _named(lines.withColumn("n", F.length("line")), "doc_id", coarse.alias("keys"))
     # Fixed-size columns only, so that the lines are summed up in hash tables.
-    keys = [f"k{k}" for k in range(2 * SEGMENTS)]
+    keys = {f"k{k}": F.when(F.col("n") >= SHORTEST, key) for k, key in enumerate(_keys())}
+    named = _named(lines.withColumn("n", F.length("line")), "doc_id", *[key.alias(name) for name, key in keys.items()])
     distinct = cut_lineage(
-        named.select("a", "b", "doc_id", *[F.get("keys", F.lit(k)).alias(name) for k, name in enumerate(keys)])
-        .groupBy("a", "b")
+        named.groupBy("a", "b")
         .agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("uses"), *[F.max(name).alias(name) for name in keys])
     )
-    keyed = distinct.where(F.col(keys[0]).isNotNull()).select("a", F.posexplode(F.array(*keys)).alias("slot", "key"))
+    keyed = distinct.where("k0 IS NOT NULL").select("a", F.posexplode(F.array(*keys)).alias("slot", "key"))
     close = _close_lines(lines, keyed)
     # The documents after `first` lose the line; where it is null, all do.
     marked = distinct.where("uses > 1").select("a", "b", "first").union(close.select("a", "b", F.lit(None).cast("long")))
