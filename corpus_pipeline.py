@@ -20,6 +20,13 @@ from fleetledger.llm.components import cut_lineage
 SHINGLE, MOST_BITS = 3, 2
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Adds `row_key`, which only rows with the same id and text share: ids may be null or repeated."""
+    return docs.withColumn("row_key", F.struct(
+        F.xxhash64("doc_id", "text").alias("a"), F.xxhash64(F.lit("b"), "doc_id", "text").alias("b")
+    ))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules; of rows that repeat an id, all or none."""
     # The ledger is stored first: the optimizer would else push the filter into the measurements.
@@ -34,10 +41,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicates(docs, shingle=SHINGLE, max_bits=MOST_BITS)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.dropDuplicates(["doc_id"]).join(first, "doc_id", "left_semi")
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Different texts under one id are different documents, and so are those without an id,
+    which come after all others. Between equal ids, a hash of the text decides.
+    """
+    keyed = with_row_key(docs)
+    found = cut_lineage(simhash.fingerprints(keyed, shingle=SHINGLE, keep=["row_key"]))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key")
+    distinct = found.groupBy("fingerprint").agg(F.min(order).alias("first"))
+    groups = simhash.groups(distinct, MOST_BITS).groupBy("component").agg(F.min("first").alias("first"))
+    # Copies of a row, with id and text, share its key.
+    rows = keyed.dropDuplicates(["row_key"])
+    return rows.join(groups.select("first.row_key"), "row_key", "left_semi").select(*docs.columns)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

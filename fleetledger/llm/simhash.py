@@ -16,12 +16,13 @@ node; rows with a null id get a fingerprint and the component of their texts' gr
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fleetledger.llm.components import connected_components, cut_lineage
 from fleetledger.llm.text import read_documents
@@ -54,17 +55,18 @@ def simhash(text: bytes, shingle: int) -> int:
 
 
 def fingerprints(
-    documents: DataFrame, *, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame, *, shingle: int = 3, id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = ()
 ) -> DataFrame:
-    """(doc_id, fingerprint) with the fingerprint as a long, one row per document."""
+    """(doc_id, fingerprint) and the `keep` columns, with the fingerprint as a long, one row per document."""
 
     def hashed(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
-            found = [simhash(text.as_py() or b"", shingle) for text in part.column(1)]
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(found, pa.int64())], ["doc_id", "fingerprint"])
+            *others, texts = part.columns
+            found = [simhash(text.as_py() or b"", shingle) for text in texts]
+            yield pa.RecordBatch.from_arrays([*others, pa.array(found, pa.int64())], [*part.schema.names[:-1], "fingerprint"])
 
-    read = documents.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    return read.mapInArrow(hashed, "doc_id long, fingerprint long")
+    read = documents.select(F.col(id_col).cast("long").alias("doc_id"), *keep, F.col(text_col).cast("binary").alias("text"))
+    return read.mapInArrow(hashed, StructType([*read.schema.fields[:-1], StructField("fingerprint", LongType())]))
 
 
 def links(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
@@ -99,6 +101,16 @@ def links(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
     )
 
 
+def groups(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
+    """Distinct fingerprints with their own columns and `component`, the group of near duplicates they are in."""
+    components = connected_components(links(distinct, max_bits)).select(
+        F.col("node").alias("fingerprint"), F.col("component").alias("linked")
+    )
+    return distinct.join(components, "fingerprint", "left").select(
+        *distinct.columns, F.coalesce("linked", "fingerprint").alias("component")
+    )
+
+
 def near_duplicates(
     documents: DataFrame, *, shingle: int = 3, max_bits: int = 2, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -109,12 +121,7 @@ def near_duplicates(
     """
     found = cut_lineage(fingerprints(documents, shingle=shingle, id_col=id_col, text_col=text_col))
     distinct = found.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
-    components = connected_components(links(distinct, max_bits)).select(
-        F.col("node").alias("fingerprint"), "component"
-    )
-    members = distinct.join(components, "fingerprint", "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
-    )
+    members = groups(distinct, max_bits)
     smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
     ids = members.join(smallest, "component").select("fingerprint", "component_id")
     return found.join(ids, "fingerprint").select(
