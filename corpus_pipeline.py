@@ -28,11 +28,13 @@ def with_row_key(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules; of rows that repeat an id, all or none."""
+    """Documents that pass the quality rules; each row is judged by its own text, whatever its id."""
+    keyed = with_row_key(docs)
     # The ledger is stored first: the optimizer would else push the filter into the measurements.
-    ledger = cut_lineage(quality_rules.ledger(quality_rules.measure(docs)).select("doc_id", "failure_bits"))
-    rejected = ledger.where(quality_rules.rejected_by("v1")).select(F.col("doc_id").alias("rejected_id")).distinct()
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["rejected_id"]), "left_anti")
+    measured = quality_rules.measure(keyed, id_col="row_key")
+    ledger = cut_lineage(quality_rules.ledger(measured).select("row_key", "failure_bits"))
+    rejected = ledger.where(quality_rules.rejected_by("v1")).select("row_key").distinct()
+    return keyed.join(rejected, "row_key", "left_anti").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,6 +13,14 @@ def text(seed: int, words: int = 80) -> str:
     return " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(words))
 
 
+def test_quality_rules_judge_each_row_on_its_own(spark):
+    good = [(None, text(1), "en"), (None, text(2), "de"), (7, text(3), "en"), (8, text(4), None), (8, text(4), None)]
+    bad = [(None, "too short", "en"), (None, None, "en"), (7, "short too", "en"), (9, "", "en")]
+    found = corpus_pipeline.keep_good_documents(spark, spark.createDataFrame(good + bad, SCHEMA), "")
+    assert found.columns == ["doc_id", "text", "lang"]
+    assert sorted(map(tuple, found.collect()), key=str) == sorted(good, key=str)
+
+
 def test_each_group_of_near_duplicates_keeps_one_document(spark):
     kept = [(None, text(1), "en"), (None, text(2), "en"), (7, text(3), "en"), (7, text(4), "en"), (3, text(5), "en")]
     # Copies: of a document without an id, of a whole row, under a larger id, and without an id.
