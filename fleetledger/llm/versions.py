@@ -26,16 +26,47 @@ GROUP = 6
 #: Rounds of peeling in the first table. It has room to spare, as empty cells take no
 #: memory, so that almost no digest is left after them.
 ROUNDS = 5
+#: Longer paragraphs are cut up, on average after so many words, or characters where words are long.
+LONG, CUT_WORDS, CUT_LETTERS = 160, 8, 64
+#: Text that repeats itself may have no such place for long, and is cut after so many characters.
+BLOCK = 640
+
+
+def _cut_long(parts: Column, separator: str, every: int) -> Column:
+    """Parts of over LONG characters, cut wherever the hash of the last three units is a multiple of `every`.
+
+    Where a cut falls depends on these units only, so an edit moves no cut further on.
+    """
+
+    def cut(units: Column) -> Column:
+        def marked(unit: Column, i: Column) -> Column:
+            first, second = F.get(units, i - 2), F.get(units, i - 1)
+            # The end of a repetition is a cut too, as all places within one are alike.
+            here = (F.pmod(F.xxhash64(first, second, unit), F.lit(every)) == 0) | ((first == second) & (second != unit))
+            return F.when(here, F.concat(unit, F.lit("\n"))).otherwise(unit)
+
+        return F.split(F.array_join(F.transform(units, marked), separator), "\n")
+
+    def pieces(part: Column) -> Column:
+        # The units are bound once, as the only element of an array.
+        return F.get(F.transform(F.array(F.split(part, separator)), cut), F.lit(0))
+
+    return F.flatten(F.transform(parts, lambda part: F.when(F.length(part) > LONG, pieces(part)).otherwise(F.array(part))))
 
 
 def digests(text: Column) -> Column:
     """The distinct paragraphs of a text as structs (d, c): a digest and its check value.
 
     Paragraphs end at line ends, and long ones are cut after sentences and table cells,
-    so that a change in one place leaves most digests as they are.
+    so that a change in one place leaves most digests as they are. What is still long is
+    cut between words, and then between characters, at places that its content decides.
     """
-    parts = F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\n|(?<=[.!?|]) "), "")
-    hashes = F.array_distinct(F.transform(parts, lambda part: F.xxhash64(part)))
+    parts = F.split(F.coalesce(text, F.lit("")), r"\n|(?<=[.!?|]) ")
+    pieces = _cut_long(_cut_long(parts, " ", CUT_WORDS), "", CUT_LETTERS)
+    blocks = F.flatten(F.transform(pieces, lambda piece: F.when(
+        F.length(piece) > BLOCK, F.regexp_extract_all(piece, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
+    ).otherwise(F.array(piece))))
+    hashes = F.array_distinct(F.transform(F.array_remove(blocks, ""), lambda part: F.xxhash64(part)))
     return F.transform(hashes, lambda d: F.struct(d.alias("d"), F.xxhash64(d).alias("c")))
 
 

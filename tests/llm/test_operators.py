@@ -198,3 +198,15 @@ def test_differences_equal_those_of_sets(spark, odd):
     for row in digests.select("text", "other", F.size(versions.differing("a", "b")).alias("n")).collect():
         assert row.n == len({x for x in row.text.split("\n") if x} ^ {x for x in row.other.split("\n") if x})
     assert versions.compare_versions(odd.withColumn("other", F.col("text")), ["doc_id"], "text", {"other": "near"}).where("near = 1").count() == len(ODD)
+
+
+def test_an_edit_leaves_most_digests_of_a_long_paragraph(spark):
+    rng = random.Random(9)
+    # Made-up texts without a sentence's end: words, a script without blanks, and a few words over and over.
+    words = " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(600))
+    letters = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(4000))
+    runs = " ".join(word for word in ("orre", "tha", "wehr", "lumo", "pina", "sedu", "kari", "voto") for _ in range(800))
+    rows = [(k, text, text[:100] + "X" + text[100 : len(text) * 3 // 4]) for k, text in enumerate((words, letters, runs))]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, other string")
+    found = versions.compare_versions(documents, ["doc_id"], "text", {"other": "near"}).collect()
+    assert len(found) == 3 and all(0.6 < row.near < 1 for row in found), found
