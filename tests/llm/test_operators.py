@@ -181,6 +181,23 @@ def test_secret_scan_tells_keys_from_numbers(spark, odd):
     assert secrets.candidates(odd).count() == 0
 
 
+def test_secrets_attached_to_their_keys_are_candidates(spark):
+    # Invented credentials.
+    key = "11ac0d9e8b7f6a5c4d3e2f1a0b9c8d7e"
+    texts = {
+        f'token="{key}"': key, f'{{"api_key":"{key}","size":3}}': key, f"password:{key}": key, f"see https://user:{key}@host/x": key,
+        f"token = '{key}=='": f"{key}==", "the password is hunter, ok": "hunter", "secret=abcdefghijklmnopqrst": "abcdefghijklmnopqrst",
+        "https://user:opensesame@host": "opensesame", f"https://host/x?auth={key}&page=2": key,
+    }
+    rows = [(k, text, "src") for k, text in enumerate([*texts, "nothing to see here, only plain words"])]
+    found = secrets.candidates(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    values = defaultdict(set)
+    for row in found:
+        values[row.doc_id].add(row.value)
+    assert all(value in values[k] for k, value in enumerate(texts.values())), values
+    assert len(texts) not in values
+
+
 def test_differences_equal_those_of_sets(spark, odd):
     rng = random.Random(8)
     rows = []
