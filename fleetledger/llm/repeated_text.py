@@ -11,8 +11,9 @@ meet in bounded texts first:
 2. Blocks send their anchors to be compared, without text. Most occur in one document
    only, and nothing else of those fragments is ever moved.
 3. Fragments whose anchor occurs in several documents meet under it, equal ones of a block
-   only once. Where different fragments have the same anchor, a suffix array over them
-   brings equal strings together, and each string's smallest document id is known.
+   only once. They are trimmed to what another fragment of the anchor may share. Where
+   different texts are left under an anchor, a suffix array over them brings equal strings
+   together, and each string's smallest document id is known.
 4. Blocks get back which strings to remove.
 
 An anchor in very many blocks would bring together too much text at once: the start of a
@@ -39,8 +40,8 @@ from fleetledger.llm.text import read_documents
 
 #: Bytes of a string that counts as repeated, and of the strings that anchors are chosen from.
 WIDTH, GRAM = 50, 16
-#: Bytes of text in a block and anchors or fragments compared by one task, on average.
-BLOCK_BYTES, PART_ANCHORS = 4 << 20, 4 << 20
+#: Bytes of text in a block, and bytes of text whose anchors or fragments one task compares, on average.
+BLOCK_BYTES, PART_BYTES = 4 << 20, 16 << 20
 #: An anchor in more blocks than this has its fragments cut into single strings.
 MOST_BLOCKS = 2_000
 #: Symbols in one suffix array; only fragments with the same anchor may exceed it.
@@ -50,6 +51,7 @@ NO_ID = np.iinfo(np.int64).max
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SHIFT = np.uint64(32)
+_SIX_BYTES = np.uint64((1 << 48) - 1)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -102,9 +104,10 @@ class Block:
     """The texts of a group of documents, one after the other in a buffer."""
 
     def __init__(self, rows: pa.Table, width: int):
+        # Always in the same order, so that other tasks can name a document by its row.
+        rows = rows.sort_by("row_key")
         texts = [text or b"" for text in rows["text"].to_pylist()]
         self.rows, self.width = rows, width
-        self.key = rows["row_key"].to_numpy()
         self.doc = rows["doc_id"].fill_null(NO_ID).to_numpy()
         self.buffer = b"".join(texts)
         self.sizes = np.fromiter(map(len, texts), np.int64, len(texts))
@@ -146,6 +149,17 @@ def _unpacked(rows: pa.Table, name: str, dtype: str) -> np.ndarray:
     return np.frombuffer(b"".join(x for x in rows[name].to_pylist() if x is not None), dtype)
 
 
+def _shortened(anchors: bytes) -> bytes:
+    """Six of the eight bytes of each anchor, which is enough to tell almost all apart."""
+    return np.frombuffer(anchors, np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
+def _lengthened(anchors: bytes) -> np.ndarray:
+    found = np.zeros((len(anchors) // 6, 8), np.uint8)
+    found[:, :6] = np.frombuffer(anchors, np.uint8).reshape(-1, 6)
+    return found.view("<u8").ravel()
+
+
 def _table(rows: Iterable[dict], schema: pa.Schema) -> pa.Table:
     return pa.Table.from_pylist(list(rows), schema)
 
@@ -153,10 +167,10 @@ def _table(rows: Iterable[dict], schema: pa.Schema) -> pa.Table:
 _ANCHORS = pa.schema([("to", pa.int64()), ("block", pa.int64()), ("anchors", pa.binary())])
 _SHARED = pa.schema([("block", pa.int64()), ("anchors", pa.binary()), ("frequent", pa.binary())])
 _FRAGMENTS = pa.schema([
-    ("to", pa.int64()), ("block", pa.int64()), ("removed", pa.bool_()), ("row_key", pa.binary()), ("doc", pa.binary()),
+    ("to", pa.int64()), ("block", pa.int64()), ("removed", pa.bool_()), ("row", pa.binary()), ("doc", pa.binary()),
     ("start", pa.binary()), ("strings", pa.binary()), ("anchors", pa.binary()), ("text", pa.binary()),
 ])
-_REMOVED = pa.schema([("block", pa.int64()), ("row_key", pa.binary()), ("start", pa.binary()), ("strings", pa.binary())])
+_REMOVED = pa.schema([("block", pa.int64()), ("row", pa.binary()), ("start", pa.binary()), ("strings", pa.binary())])
 _SPANS = "array<struct<start: long, end: long>>"
 
 
@@ -167,9 +181,9 @@ def _ddl(schema: pa.Schema) -> str:
 
 def shared_anchors(sent: pa.Table, most_blocks: int) -> pa.Table:
     """For each block, which of its anchors other blocks have as well, and which very many have."""
-    anchors = _unpacked(sent, "anchors", "<u8")
-    sizes = np.array([len(x) // 8 for x in sent["anchors"].to_pylist()], np.int64)
-    block = np.repeat(sent["block"].to_numpy(), sizes)
+    anchors = [_lengthened(x) for x in sent["anchors"].to_pylist()]
+    block = np.repeat(sent["block"].to_numpy(), [len(x) for x in anchors])
+    anchors = np.concatenate(anchors)
     order = np.argsort(anchors, kind="stable")
     anchors, block = anchors[order], block[order]
     first = runs(anchors)
@@ -194,10 +208,11 @@ def fragments_to_compare(block: Block, shared: pa.Table, number: int, parts: int
     first = runs(anchor[order])
     docs = row[order]
     several = np.minimum.reduceat(docs, first) != np.maximum.reduceat(docs, first) if len(first) else first.astype(bool)
-    known = np.union1d(anchor[order][first][several], _unpacked(shared, "anchors", "<u8"))
-    chosen = np.isin(anchor, known)
+    short = anchor & _SIX_BYTES
+    known = np.union1d(short[order][first][several], _unpacked(shared, "anchors", "<u8"))
+    chosen = np.isin(short, known)
     row, at, strings, anchor = row[chosen], at[chosen], strings[chosen], anchor[chosen]
-    single = np.isin(anchor, _unpacked(shared, "frequent", "<u8"))
+    single = np.isin(anchor & _SIX_BYTES, _unpacked(shared, "frequent", "<u8"))
     if single.any():
         places = ranges(at[single], strings[single])
         row = np.concatenate([row[~single], np.repeat(row[single], strings[single])])
@@ -210,7 +225,7 @@ def fragments_to_compare(block: Block, shared: pa.Table, number: int, parts: int
         if d < smallest.get(text, NO_ID + 1):
             smallest[text] = d
     removed = doc > np.fromiter(map(smallest.__getitem__, texts), np.int64, len(texts))
-    columns = {"row_key": block.key[row], "start": at - block.offsets[row], "strings": strings}
+    columns = {"row": row.astype(np.int32), "start": at - block.offsets[row], "strings": strings}
     found = list(_packed({k: c[removed] for k, c in columns.items()}, np.full(removed.sum(), number % parts), block=number, removed=True))
     sent = np.flatnonzero(~removed)
     to = (anchor[sent] % np.uint64(parts)).astype(np.int64)
@@ -220,7 +235,7 @@ def fragments_to_compare(block: Block, shared: pa.Table, number: int, parts: int
     k = 0
     for one in packed:
         size = len(one["doc"]) // 8
-        one["text"] = b"".join(texts[i] for i in sent[k : k + size].tolist())
+        one["text"] = pa.compress(b"".join(texts[i] for i in sent[k : k + size].tolist()), "zstd", asbytes=True)
         k += size
     return _table(found + packed, _FRAGMENTS)
 
@@ -252,6 +267,88 @@ def first_documents(texts: list[bytes], doc: np.ndarray, width: int) -> np.ndarr
     return found
 
 
+def longest_shared(group: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """How many leading bytes each row of `texts` shares with another row of its group, at most."""
+    words = np.ascontiguousarray(texts).view(">u8")
+    order = np.lexsort((*words.T[::-1], group))
+    same = texts[order][1:] == texts[order][:-1]
+    shared = np.where(same.all(axis=1), texts.shape[1], same.argmin(axis=1))
+    shared[group[order][1:] != group[order][:-1]] = 0
+    found = np.empty(len(group), np.int64)
+    found[order] = np.maximum(np.append(shared, 0), np.append(0, shared))
+    return found
+
+
+def trimmed(texts: list[bytes], anchor: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of the part of each text that another text with the same anchor may share.
+
+    A shared string has the anchor's own bytes in it, so the texts are compared from there on
+    to both sides.
+    """
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    offsets = np.cumsum(sizes) - sizes
+    reach = -(-(width - GRAM) // 8) * 8
+    buffer = np.frombuffer(b"".join([*texts, bytes(reach)]), np.uint8)
+    here = np.flatnonzero(gram_hashes(buffer[: sizes.sum()]) == np.repeat(anchor, sizes))
+    text = np.searchsorted(offsets, here, "right") - 1
+    inside = here + GRAM <= (offsets + sizes)[text]
+    here, text = here[inside], text[inside]
+    start, end = np.zeros(len(texts), np.int64), sizes.copy()
+    # A text that repeats its anchor stays whole, and all others must count it as a match for any length.
+    once = np.bincount(text, minlength=len(texts)) == 1
+    here, text = here[once[text]], text[once[text]]
+    whole = np.isin(anchor[text], anchor[~once])
+    here, text = here[~whole], text[~whole]
+    left = np.minimum(longest_shared(anchor[text], buffer[here[:, None] - 1 - np.arange(reach)]), here - offsets[text])
+    right = longest_shared(anchor[text], buffer[here[:, None] + GRAM + np.arange(reach)])
+    start[text] = here - offsets[text] - left
+    end[text] = np.minimum(here - offsets[text] + GRAM + right, sizes[text])
+    return start, end
+
+
+def smallest_documents(texts: list[bytes], anchor: np.ndarray, owner: np.ndarray, width: int, array_symbols: int) -> np.ndarray:
+    """For each string in the texts, in order, the smallest owner of a text with it."""
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) - width + 1
+    base = np.cumsum(sizes) - sizes
+    found = np.repeat(owner, sizes)
+    _, group, among = np.unique(anchor, return_inverse=True, return_counts=True)
+    several = np.flatnonzero(among[group] > 1)
+    if not len(several):
+        return found
+    start, end = trimmed([texts[i] for i in several.tolist()], anchor[several], width)
+    wide = end - start >= width
+    several, start, end = several[wide], start[wide], end[wide]
+    # What is left of the texts is often equal, and then it is one text with the smallest owner.
+    numbers: dict[bytes, int] = {}
+    cuts = zip(several.tolist(), start.tolist(), end.tolist(), strict=True)
+    number = np.fromiter((numbers.setdefault(texts[i][a:b], len(numbers)) for i, a, b in cuts), np.int64, len(several))
+    parts, least, of_part = list(numbers), np.full(len(numbers), NO_ID), np.zeros(len(numbers), np.int64)
+    np.minimum.at(least, number, owner[several])
+    of_part[number] = group[several]
+    part_sizes = np.fromiter(map(len, parts), np.int64, len(parts)) - width + 1
+    part_base = np.cumsum(part_sizes) - part_sizes
+    smallest = np.repeat(least, part_sizes)
+    order = np.argsort(of_part, kind="stable")
+    first = runs(of_part[order])
+    size = lengths(first, len(order))
+    # Whole groups of texts with the same anchor share a suffix array; a text alone needs none.
+    chunks: list[list[int]] = [[]]
+    symbols = 0
+    for a, n in zip(first[size > 1].tolist(), size[size > 1].tolist(), strict=True):
+        own = order[a : a + n].tolist()
+        more = sum(len(parts[i]) + 1 for i in own)
+        if symbols + more > array_symbols:
+            chunks.append([])
+            symbols = 0
+        chunks[-1] += own
+        symbols += more
+    for chunk in filter(None, chunks):
+        at = np.array(chunk)
+        smallest[ranges(part_base[at], part_sizes[at])] = first_documents([parts[i] for i in chunk], least[at], width)
+    found[ranges(base[several] + start, part_sizes[number])] = smallest[ranges(part_base[number], part_sizes[number])]
+    return found
+
+
 def repeated_strings(sent: pa.Table, width: int, array_symbols: int) -> pa.Table:
     """Which strings of the fragments that meet here occur in a smaller document too."""
     known = sent.filter(sent["removed"]).select(_REMOVED.names)
@@ -259,64 +356,39 @@ def repeated_strings(sent: pa.Table, width: int, array_symbols: int) -> pa.Table
     strings, anchor = _unpacked(sent, "strings", "<i8"), _unpacked(sent, "anchors", "<u8")
     if not len(anchor):
         return known
-    doc, key, start = (_unpacked(sent, name, "<i8") for name in ("doc", "row_key", "start"))
-    counts = np.array([len(x) // 8 for x in sent["doc"].to_pylist()], np.int64)
+    doc, row, start = _unpacked(sent, "doc", "<i8"), _unpacked(sent, "row", "<i4"), _unpacked(sent, "start", "<i8")
+    counts = [len(x) // 8 for x in sent["doc"].to_pylist()]
     block = np.repeat(sent["block"].to_numpy(), counts)
-    buffer = b"".join(sent["text"].to_pylist())
-    ends = np.cumsum(strings + width - 1).tolist()
+    sizes = strings + width - 1
+    of_row = np.add.reduceat(sizes, np.cumsum([0, *counts[:-1]])).tolist()
+    buffer = b"".join(pa.decompress(x, n, "zstd", asbytes=True) for x, n in zip(sent["text"].to_pylist(), of_row, strict=True))
+    ends = np.cumsum(sizes).tolist()
     # Equal fragments are one text from here on, with their smallest document.
     numbers: dict[bytes, int] = {}
-    text = np.fromiter((numbers.setdefault(buffer[a:b], len(numbers)) for a, b in zip([0, *ends], ends, strict=False)), np.int64, len(anchor))
-    texts = list(numbers)
-    owner = np.full(len(texts), NO_ID)
+    cuts = zip([0, *ends], ends, strict=False)
+    text = np.fromiter((numbers.setdefault(buffer[a:b], len(numbers)) for a, b in cuts), np.int64, len(anchor))
+    owner, of_text, of_size = np.full(len(numbers), NO_ID), np.zeros(len(numbers), np.uint64), np.zeros(len(numbers), np.int64)
     np.minimum.at(owner, text, doc)
-    of_text, sizes = np.zeros(len(texts), np.uint64), np.zeros(len(texts), np.int64)
-    of_text[text], sizes[text] = anchor, strings
-    order = np.argsort(of_text, kind="stable")
-    first = runs(of_text[order])
-    among = lengths(first, len(order))
-    base = np.cumsum(sizes) - sizes
-    smallest = np.repeat(owner, sizes)
-    # Whole groups of texts with the same anchor share a suffix array; a text alone needs none.
-    chunk: list[int] = []
-    symbols = 0
-
-    def compare() -> None:
-        at = np.array(chunk)
-        smallest[ranges(base[at], sizes[at])] = first_documents([texts[i] for i in chunk], owner[at], width)
-
-    for a, n in zip(first[among > 1].tolist(), among[among > 1].tolist(), strict=True):
-        group = order[a : a + n].tolist()
-        size = sum(len(texts[i]) + 1 for i in group)
-        if chunk and symbols + size > array_symbols:
-            compare()
-            chunk, symbols = [], 0
-        chunk += group
-        symbols += size
-    if chunk:
-        compare()
-    removed = smallest[ranges(base[text], strings)] < np.repeat(doc, strings)
+    of_text[text], of_size[text] = anchor, strings
+    smallest = smallest_documents(list(numbers), of_text, owner, width, array_symbols)
+    removed = smallest[ranges((np.cumsum(of_size) - of_size)[text], strings)] < np.repeat(doc, strings)
     fragment = np.repeat(np.arange(len(text)), strings)
     first = runs(removed, fragment)
     size = lengths(first, len(removed))
     first, size = first[removed[first]], size[removed[first]]
     fragment = fragment[first]
     begin = start[fragment] + first - (np.cumsum(strings) - strings)[fragment]
-    found = _packed({"row_key": key[fragment], "start": begin, "strings": size}, block[fragment])
-    return pa.concat_tables([known, _table(({"block": row.pop("to")} | row for row in found), _REMOVED)])
+    found = _packed({"row": row[fragment], "start": begin, "strings": size}, block[fragment])
+    return pa.concat_tables([known, _table(({"block": one.pop("to")} | one for one in found), _REMOVED)])
 
 
 def cut(block: Block, removed: pa.Table) -> pa.Table:
     """The documents with the spans to remove, and what is left of their texts."""
-    key, start, strings = (_unpacked(removed, name, "<i8") for name in ("row_key", "start", "strings"))
-    order = np.argsort(block.key, kind="stable")
-    low = np.searchsorted(block.key[order], key)
-    # Rows that are equal in id and text share a key, and all of them are cut.
-    same = np.searchsorted(block.key[order], key, "right") - low
-    begin = block.offsets[order[ranges(low, same)]] + np.repeat(start, same)
+    row, start, strings = _unpacked(removed, "row", "<i4"), _unpacked(removed, "start", "<i8"), _unpacked(removed, "strings", "<i8")
+    begin = block.offsets[row] + start
     change = np.zeros(len(block.buffer) + 1, np.int64)
     np.add.at(change, begin, 1)
-    np.add.at(change, begin + np.repeat(strings, same) + block.width - 1, -1)
+    np.add.at(change, begin + strings + block.width - 1, -1)
     gone = np.cumsum(change[:-1]) > 0
     row = np.repeat(np.arange(len(block.sizes)), block.sizes)
     first = runs(gone, row)
@@ -343,11 +415,11 @@ def remove_repeats(
 
     `kept` is binary, as a span may start or end within a character.
     """
-    if width < 2 * GRAM:
-        raise ValueError(f"width must be at least {2 * GRAM}")
+    if width < GRAM + 8:
+        raise ValueError(f"width must be at least {GRAM + 8}")
     total = documents.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
     blocks = total // block_bytes + 1
-    parts = total // (8 * PART_ANCHORS) + 1
+    parts = total // PART_BYTES + 1
     # All uses of `dealt` read one shuffle of the texts.
     key = F.xxhash64(id_col, text_col)
     dealt = documents.select(
@@ -357,7 +429,8 @@ def remove_repeats(
 
     def send_anchors(key: tuple, rows: pa.Table) -> pa.Table:
         anchors = np.unique(Block(rows, width).fragments()[3])
-        return _table(_packed({"anchors": anchors}, (anchors % np.uint64(parts)).astype(np.int64), block=key[0].as_py()), _ANCHORS)
+        rows = _packed({"anchors": anchors}, ((anchors & _SIX_BYTES) % np.uint64(parts)).astype(np.int64), block=key[0].as_py())
+        return _table((row | {"anchors": _shortened(row["anchors"])} for row in rows), _ANCHORS)
 
     def send_fragments(key: tuple, rows: pa.Table, shared: pa.Table) -> pa.Table:
         return fragments_to_compare(Block(rows, width), shared, key[0].as_py(), parts)
