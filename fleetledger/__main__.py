@@ -30,6 +30,15 @@ def available_jobs() -> dict:
     return jobs
 
 
+def typed(value: str, default: object) -> object:
+    """A parameter's text as the type of its default: a whole number, or a list parted by commas."""
+    if isinstance(default, int):
+        return int(value)
+    if isinstance(default, tuple | list):
+        return tuple(part.strip() for part in value.split(","))
+    return value
+
+
 def main(argv: list[str] | None = None) -> None:
     jobs = available_jobs()
     parser = argparse.ArgumentParser(prog="fleetledger", description=__doc__.split("\n\n")[0])
@@ -51,6 +60,7 @@ def main(argv: list[str] | None = None) -> None:
     unknown = set(params) - set(accepted)
     if unknown:
         parser.error(f"{args.job} does not take {', '.join(sorted(unknown))}")
+    params = {name: typed(value, accepted[name].default) for name, value in params.items()}
 
     spark = build_session(f"fleetledger-{args.job}")
     result = run(spark, args.base, **params)

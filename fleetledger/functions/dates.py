@@ -70,6 +70,17 @@ def business_range_filter(
     return cond
 
 
+def business_dates_filter(ts: Column | str, days: list[DateLike], offset_hours: int = BUSINESS_OFFSET_HOURS) -> Column:
+    """``business_date(ts)`` is one of ``days``; neighbouring days become one range on the bare column."""
+    found = F.lit(False)
+    ordered = sorted({as_date(day) for day in days})
+    starts = [day for day in ordered if day - dt.timedelta(days=1) not in ordered]
+    ends = [next_day(day) for day in ordered if next_day(day) not in ordered]
+    for start, end in zip(starts, ends, strict=True):
+        found = found | business_range_filter(ts, start, end, offset_hours)
+    return found
+
+
 def before_business_end(ts: Column | str, de: DateLike | None, offset_hours: int = BUSINESS_OFFSET_HOURS) -> Column:
     """``ts`` lies before the end of the range ``[.., de)``; true when ``de`` is open."""
     col = F.col(ts) if isinstance(ts, str) else ts

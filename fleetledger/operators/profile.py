@@ -8,7 +8,7 @@ only where it loses nothing: no value changes when cast to the chosen type.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -56,39 +56,48 @@ def integer_profile(df: DataFrame, table_name: str, columns: list[str] | None =
     )
 
 
-def numeric_profile(df: DataFrame) -> DataFrame:
-    """One row per numeric column with the narrowest lossless type: integer types
-    by range; a floating column goes to an integer type when every value is
-    whole and in range, else to ``float`` when every value survives a float32
-    round trip, else stays ``double``."""
+def _statistics(c: Column, dtype: T.DataType) -> Column:
+    """What decides a column's type: its range and, for floating numbers, whether all values
+    are whole numbers of 64 bits, and whether all survive single precision."""
+    whole = exact = F.lit(True)
+    if isinstance(dtype, _FLOATING):
+        # Not-a-number compares as larger than everything, so it is never in range.
+        value = c.cast("double")
+        fits = (F.rint(value) == value) & (value >= -(2.0**63)) & (value < 2.0**63)
+        whole = F.bool_and(c.isNull() | fits)
+        exact = F.bool_and(c.isNull() | (value.cast("float").cast("double") == value))
+    return F.struct(F.min(c).alias("lo"), F.max(c).alias("hi"), F.coalesce(whole, F.lit(True)).alias("whole"),
+                    F.coalesce(exact, F.lit(True)).alias("exact"))
+
+
+def _narrowest(lo, hi, whole: bool, exact: bool) -> str:
+    if lo is None:
+        return INTEGER_TYPES[0][0]
+    if whole:
+        return next(name for name, low, high in INTEGER_TYPES if low <= lo and hi <= high)
+    return "float" if exact else "double"
+
+
+def narrow_types(df: DataFrame) -> dict[str, str]:
+    """The narrowest lossless type of every integer and floating column, from one pass.
+
+    Floating columns become integers when all values are whole (-0.0 counts as 0), else
+    ``float`` when single precision holds them, as it does infinities and not-a-number,
+    else stay ``double``. Columns without a value become ``tinyint``.
+    """
     fields = [f for f in df.schema.fields if isinstance(f.dataType, _INTEGRAL + _FLOATING)]
-    aggs = []
-    for f in fields:
-        c = F.col(f.name)
-        aggs += [F.min(c).alias(f"{f.name}__lo"), F.max(c).alias(f"{f.name}__hi")]
-        if isinstance(f.dataType, _FLOATING):
-            whole = F.coalesce(F.bool_and(F.when(c.isNotNull(), c == F.floor(c))), F.lit(True))
-            exact32 = F.coalesce(F.bool_and(F.when(c.isNotNull(), c.cast("float").cast("double") == c)), F.lit(True))
-            aggs += [whole.alias(f"{f.name}__whole"), exact32.alias(f"{f.name}__f32")]
-    stats = df.agg(*aggs)
-    rows = []
-    for f in fields:
-        lo, hi = F.col(f"{f.name}__lo"), F.col(f"{f.name}__hi")
-        integer = _narrowest_integer(lo, hi)
-        if isinstance(f.dataType, _FLOATING):
-            kind = (
-                F.when(lo.isNull(), F.lit("tinyint"))
-                .when(F.col(f"{f.name}__whole"), integer)
-                .when(F.col(f"{f.name}__f32"), F.lit("float"))
-                .otherwise(F.lit("double"))
-            )
-        else:
-            kind = F.when(lo.isNull(), F.lit("tinyint")).otherwise(integer)
-        rows.append(F.struct(F.lit(f.name).alias("column_name"), kind.alias("narrowest")))
-    return stats.select(F.explode(F.array(*rows)).alias("r")).select("r.column_name", "r.narrowest")
-
-
-def narrow(df: DataFrame) -> DataFrame:
-    """``df`` with every numeric column cast to its narrowest lossless type."""
-    profile = {r["column_name"]: r["narrowest"] for r in numeric_profile(df).collect()}
+    if not fields:
+        return {}
+    found = df.agg(*[_statistics(F.col(f.name), f.dataType).alias(f.name) for f in fields]).first()
+    return {f.name: _narrowest(*found[f.name]) for f in fields}
+
+
+def numeric_profile(df: DataFrame) -> DataFrame:
+    """:func:`narrow_types` as rows: column_name and narrowest."""
+    return df.sparkSession.createDataFrame(list(narrow_types(df).items()), "column_name string, narrowest string")
+
+
+def narrow(df: DataFrame, profile: dict[str, str] | None = None) -> DataFrame:
+    """``df`` with every integer and floating column cast to its narrowest lossless type."""
+    profile = narrow_types(df) if profile is None else profile
     return df.select(*[F.col(c).cast(profile[c]).alias(c) if c in profile else F.col(c) for c in df.columns])

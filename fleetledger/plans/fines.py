@@ -750,3 +750,31 @@ def fine_daily_totals(report: DataFrame) -> DataFrame:
 
 def run_fine_daily_totals(spark: SparkSession, base: str, ds=None, de=None) -> DataFrame:
     return fine_daily_totals(fine_report(FineInputs.load(spark, base), ds, de))
+
+
+def city_fine_rate(inputs: FineInputs, ds=None, de=None) -> DataFrame:
+    """Per month and city: rides, fines and fines per thousand rides, to find cities where
+    riders are fined unusually often. A fine counts in the city of the account's latest
+    earlier ride. Both sides are summed up before they are joined, and either may be
+    missing. Cities that share a name form one row."""
+    cities = inputs.locations.select("city_id", F.col("city").alias("City"))
+    rides = (
+        inputs.rides.filter(dates.business_range_filter("created_utc", ds, de))
+        .select("order_id", "created_utc", "city_id")
+        .distinct()
+        .groupBy(F.date_format(dates.business_date("created_utc"), "yyyy-MM").alias("Month"), "city_id")
+        .agg(F.count(F.lit(1)).alias("rides"))
+        .join(cities, "city_id")
+        .groupBy("Month", "City")
+        .agg(F.sum("rides").alias("rides"))
+    )
+    report = fine_report(inputs, ds, de, grain="payment")
+    fines = report.groupBy(F.substring("Date", 1, 7).alias("Month"), "City").agg(F.sum("Transactions").alias("fines"))
+    both = rides.join(fines, ["Month", "City"], "full")
+    return both.select(
+        "Month", "City", F.coalesce("rides", F.lit(0)).alias("rides"), F.coalesce("fines", F.lit(0)).alias("fines")
+    ).withColumn("fines_per_1000", F.when(F.col("rides") > 0, 1000 * F.col("fines") / F.col("rides")))
+
+
+def run_city_fine_rate(spark: SparkSession, base: str, ds="2025-08-01", de="2025-10-01") -> DataFrame:
+    return city_fine_rate(FineInputs.load(spark, base), ds, de)

@@ -2,9 +2,9 @@
 
 Each load reads with the declared schema, keeps every id once (repeated rows are
 exact copies), sends rows that cannot be dated or matched to a quarantine table
-and writes the rest partitioned by ``business_date``. Both outputs are written
-with dynamic partition overwrite, so a rerun replaces the partitions it touches
-and never appends twice.
+and writes the rest partitioned by ``business_date``. A load replaces the whole
+content of both outputs (see ``sources.dated``): a row whose date was corrected
+moves, and a load that stops changes nothing.
 
 Layout: rows are range-partitioned by (business_date, id) before writing. That
 single shuffle also serves the de-duplication (copies are equal in every column,
@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from fleetledger import schemas
 from fleetledger.functions import dates
 from fleetledger.session import run_folder
+from fleetledger.sources.dated import DatedTable
 from fleetledger.sources.tables import table_path
 
 
@@ -31,18 +32,16 @@ def _clean_and_quarantine(raw: DataFrame, id_col: str, usable: Column) -> tuple[
     return clean, quarantine
 
 
-def _write(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("business_date")
-        .parquet(path)
-    )
+def _table(spark: SparkSession, path: str, schema: T.StructType) -> DatedTable:
+    full = T.StructType([*schema.fields, T.StructField("business_date", T.DateType(), True)])
+    return DatedTable(spark, path, full, "business_date")
 
 
-def _read(spark: SparkSession, path: str, schema) -> DataFrame:
-    full = T.StructType([*schema.fields, T.StructField("business_date", T.DateType(), True)])
-    return spark.read.schema(full).parquet(path)
+def _load(spark: SparkSession, schema: T.StructType, clean: DataFrame, path: str, quarantine: DataFrame, quarantine_path: str) -> DataFrame:
+    _table(spark, quarantine_path, schema).replace(quarantine, whole=True)
+    table = _table(spark, path, schema)
+    table.replace(clean, whole=True)
+    return table.read()
 
 
 def payments_ingest(spark: SparkSession, raw_path: str, out_path: str, quarantine_path: str) -> DataFrame:
@@ -51,9 +50,7 @@ def payments_ingest(spark: SparkSession, raw_path: str, out_path: str, quarantin
     clean table as stored."""
     raw = spark.read.schema(schemas.PAYMENTS).parquet(raw_path)
     clean, quarantine = _clean_and_quarantine(raw, "payment_id", F.col("created_utc").isNotNull())
-    _write(clean, out_path)
-    _write(quarantine, quarantine_path)
-    return _read(spark, out_path, schemas.PAYMENTS)
+    return _load(spark, schemas.PAYMENTS, clean, out_path, quarantine, quarantine_path)
 
 
 def rides_ingest(spark: SparkSession, raw_path: str, out_path: str, quarantine_path: str) -> DataFrame:
@@ -62,13 +59,11 @@ def rides_ingest(spark: SparkSession, raw_path: str, out_path: str, quarantine_p
     raw = spark.read.schema(schemas.RIDES).parquet(raw_path)
     usable = F.col("created_utc").isNotNull() & F.col("account_id").isNotNull()
     clean, quarantine = _clean_and_quarantine(raw, "order_id", usable)
-    _write(clean, out_path)
-    _write(quarantine, quarantine_path)
-    return _read(spark, out_path, schemas.RIDES)
+    return _load(spark, schemas.RIDES, clean, out_path, quarantine, quarantine_path)
 
 
 def read_quarantine(spark: SparkSession, path: str, table: str) -> DataFrame:
-    return _read(spark, path, schemas.TABLES[table])
+    return _table(spark, path, schemas.TABLES[table]).read()
 
 
 def run_payments_ingest(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:

@@ -1,5 +1,5 @@
 -- Outbox rows of the latest metrics day: one per active vendor of a routed
--- company, numbered by vendor (NULL last), with the id hashed from the day's key.
+-- company, numbered by vendor (NULL last), with a readable id from the day's key.
 WITH m AS ({messages}),
 routes AS (
     SELECT "CompanyName", arg_max("ChatId", row_no) AS "ChatId"
@@ -7,8 +7,7 @@ routes AS (
 )
 SELECT m.dt, r."ChatId", m."CompanyName", m."VendorId",
        CAST(row_number() OVER (PARTITION BY m.dt, m."CompanyName" ORDER BY m."VendorId" NULLS LAST) AS INTEGER) AS seq,
-       sha256('{{"dt":"' || strftime(m.dt, '%Y-%m-%d') || '","CompanyName":' || to_json(m."CompanyName")
-              || CASE WHEN m."VendorId" IS NULL THEN '' ELSE ',"VendorId":' || to_json(m."VendorId") END || '}}') AS message_id,
+       strftime(m.dt, '%Y-%m-%d') || '/' || hex(m."CompanyName") || '/' || coalesce(hex(m."VendorId"), '-') AS message_id,
        m.text
 FROM m JOIN routes r ON r."CompanyName" = m."CompanyName"
 WHERE r."ChatId" IS NOT NULL

@@ -142,6 +142,39 @@ def vendor_revenue_trailing(kpis: DataFrame, days: int = 7) -> DataFrame:
     )
 
 
+def reporting_gaps(oper_metrics: DataFrame) -> DataFrame:
+    """Per company and vendor (NULL keys included): the first and last day with metrics,
+    how many days have any, how many between them have none, and for how many days
+    before the table's last day the vendor has been silent.
+
+    Each day of a group is reduced to one row first, map-side, so neither repeated rows
+    nor a busy vendor weigh on the counting."""
+    days = oper_metrics.select("CompanyName", "VendorId", "dt").distinct()
+    last = latest_metrics_date(oper_metrics)
+    found = days.groupBy("CompanyName", "VendorId").agg(
+        F.min("dt").alias("first_dt"), F.max("dt").alias("last_dt"), F.count("dt").alias("days")
+    )
+    return found.withColumns({
+        "missing_days": F.datediff("last_dt", "first_dt") + 1 - F.col("days"),
+        "silent_days": F.datediff(F.lit(last), "last_dt").cast("bigint"),
+    })
+
+
+def growth_since_start(kpis: DataFrame) -> DataFrame:
+    """Per company and vendor (NULL keys included): the first reported day's rides, revenue
+    and rides per operating vehicle next to those of the latest day, from one aggregation
+    without a window. A day counts even if all its figures are 0."""
+    day = F.struct(
+        "dt", F.col("PaidRides").alias("rides"), F.col(TOTAL).alias("gmv"), F.col("rides_by_oper").alias("rides_by_oper")
+    )
+    ends = kpis.groupBy("CompanyName", "VendorId").agg(F.min_by(day, "dt").alias("first"), F.max_by(day, "dt").alias("last"))
+    return ends.select(
+        "CompanyName", "VendorId",
+        *[F.col(f"{end}.{c}").alias(f"{end}_{c}") for end in ("first", "last") for c in ("dt", "rides", "gmv", "rides_by_oper")],
+        money.money(F.col("last.gmv") - F.col("first.gmv")).alias("gmv_change"),
+    )
+
+
 def latest_metrics_date(oper_metrics: DataFrame):
     """The most recent dt in the metrics (one small aggregate)."""
     return oper_metrics.agg(F.max("dt")).first()[0]
@@ -177,3 +210,12 @@ def run_partner_digest_period(spark: SparkSession, base: str, ds=None, de=None)
 def run_vendor_revenue_7d(spark: SparkSession, base: str, ds=None, de=None) -> DataFrame:
     i = PartnerInputs.load(spark, base)
     return vendor_revenue_trailing(partner_kpis(i.oper_metrics, i.minute_pass, ds, de), 7)
+
+
+def run_partner_reporting_gaps(spark: SparkSession, base: str) -> DataFrame:
+    return reporting_gaps(PartnerInputs.load(spark, base).oper_metrics)
+
+
+def run_vendor_growth_since_start(spark: SparkSession, base: str) -> DataFrame:
+    i = PartnerInputs.load(spark, base)
+    return growth_since_start(partner_kpis(i.oper_metrics, i.minute_pass))

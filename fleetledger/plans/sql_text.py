@@ -207,7 +207,7 @@ _STORED = "(" + "SELECT CAST({agg}(\"Date\") AS DATE) FROM ({sql}) AS st" + ")"
 
 
 def _stored_date(agg: str) -> Expr:
-    return Expr(_STORED.format(agg=agg, sql=load("stored_ledger")))
+    return Expr(_STORED.format(agg=agg, sql=load("ledger_import")))
 
 
 def _plus_days(e: Expr, days: int) -> Expr:
@@ -218,7 +218,7 @@ PAYMENTS_END = _plus_days(LAST_PAYMENT_DATE, 1)
 
 
 def ledger_rows(ds, de) -> str:
-    return load("ledger_rows", report=fine_report(ds, de), stored=load("stored_ledger"))
+    return load("ledger_rows", report=fine_report(ds, de), stored=load("ledger_import"))
 
 
 def fine_daily_load() -> str:
@@ -235,12 +235,12 @@ def ledger_append_once() -> str:
 
 
 def dates_already_loaded() -> str:
-    return load("dates_already_loaded", stored=load("stored_ledger"))
+    return load("dates_already_loaded", stored=load("ledger_import"))
 
 
 def ledger_drift() -> str:
     lo, hi = _stored_date("min"), _plus_days(_stored_date("max"), 1)
-    return load("ledger_drift", stored=load("stored_ledger"), report=fine_report(lo, hi))
+    return load("ledger_drift", stored=load("ledger_import"), report=fine_report(lo, hi))
 
 
 def vendors_without_documents(ds=None, de=None) -> str:
@@ -304,7 +304,7 @@ LAST_METRICS_DATE = Expr("(SELECT max(dt) FROM oper_metrics)")
 
 
 def ledger_export() -> str:
-    return load("ledger_export", stored=load("stored_ledger"), added=fine_backfill())
+    return load("ledger_export", stored=load("ledger_import"), added=fine_backfill())
 
 
 def partner_digest_daily(template: str, ds=LAST_METRICS_DATE) -> str:
@@ -318,4 +318,37 @@ def digest_outbox_all_days(template: str) -> str:
 
 
 def ledger_sheet_duplicates() -> str:
-    return load("ledger_sheet_duplicates", stored=load("stored_ledger"))
+    return load("ledger_sheet_duplicates", stored=load("ledger_import"))
+
+
+def ledger_restatement(ds="2025-08-01", de="2025-10-01") -> str:
+    return load("ledger_restatement", stored=load("ledger_import"), report=fine_report(ds, de))
+
+
+def partner_digest_outbox_pending(template: str) -> str:
+    return load("partner_digest_outbox_pending", outbox=digest_outbox_all_days(template))
+
+
+def campaign_ride_conversion(hours: int = 24) -> str:
+    return load("campaign_ride_conversion", hours=str(hours))
+
+
+def vendor_growth_since_start() -> str:
+    return load("vendor_growth_since_start", kpis=partner_kpis())
+
+
+def city_fine_rate(ds="2025-08-01", de="2025-10-01") -> str:
+    return load(
+        "city_fine_rate", ride_range=business_range(ds, de, "rd.created_utc"), report=fine_report(ds, de, grain="payment")
+    )
+
+
+def narrow_tables(tables: dict[str, dict[str, str]]) -> str:
+    """``tables`` maps each table to its integer and double columns and their types."""
+    parts = []
+    for table, columns in tables.items():
+        for c, kind in columns.items():
+            whole = f'coalesce(isfinite("{c}") AND "{c}" = trunc("{c}") AND abs("{c}") < 9.2e18, true)' if kind == "double" else "true"
+            exact = f'coalesce(CAST(TRY_CAST("{c}" AS FLOAT) AS DOUBLE) = "{c}", "{c}" IS NULL)'
+            parts.append(load("narrow_column", table=table, column=c, kind=kind, whole=whole, exact=exact))
+    return "\nUNION ALL\n".join(parts)

@@ -126,8 +126,32 @@ OUTBOX = _schema(
     ("dt", T.DateType()),
 )
 
-# The outbox as stored: messages partitioned by dt and by the run that wrote them.
-OUTBOX_RUNS = T.StructType([*OUTBOX.fields, T.StructField("run", T.LongType(), True)])
+# Attempts to deliver outbox messages, in order of attempt.
+DELIVERY_LOG = _schema(("message_id", T.StringType()), ("delivered_utc", TS), ("status", T.StringType()))
+
+# Order lines and app events, which only the type jobs read.
+LINEITEM = _schema(
+    ("l_orderkey", T.LongType()),
+    ("l_partkey", T.LongType()),
+    ("l_suppkey", T.LongType()),
+    ("l_linenumber", T.IntegerType()),
+    ("l_quantity", T.DoubleType()),
+    ("l_extendedprice", T.DoubleType()),
+    ("l_discount", T.DoubleType()),
+    ("l_tax", T.DoubleType()),
+    ("l_returnflag", T.StringType()),
+    ("l_linestatus", T.StringType()),
+    ("l_shipdate", TS),
+)
+
+EVENTS = _schema(
+    ("event_id", T.LongType()),
+    ("ts", TS),
+    ("user_id", T.LongType()),
+    ("event_type", T.StringType()),
+    ("value", T.DoubleType()),
+    ("props", T.StringType()),
+)
 
 TABLES: dict[str, T.StructType] = {
     "payments": PAYMENTS,
@@ -141,4 +165,7 @@ TABLES: dict[str, T.StructType] = {
     "oper_metrics": OPER_METRICS,
     "minute_pass": MINUTE_PASS,
     "app_links": APP_LINKS,
+    "delivery_log": DELIVERY_LOG,
+    "lineitem": LINEITEM,
+    "events": EVENTS,
 }

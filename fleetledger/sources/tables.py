@@ -7,12 +7,14 @@ drifted column fails loudly.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetledger import schemas
+from fleetledger.sources.dated import read_if_present
 
 
 def table_path(base: str, name: str) -> str:
@@ -32,14 +34,20 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
-def completed_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The Parquet table at ``path`` once a write to it has completed (Spark's
-    ``_SUCCESS`` marker is present), else ``None``."""
-    try:
-        spark.read.text(f"{path.rstrip('/')}/_SUCCESS").schema
-    except AnalysisException:
-        return None
-    return spark.read.parquet(path)
+def saved_table(spark: SparkSession, location: str) -> DataFrame | None:
+    """The table that :func:`save_table` has completed at ``location``, else ``None``."""
+    first = read_if_present(spark, f"{location}/saved", "folder string").agg(F.min("folder")).first()[0]
+    return spark.read.parquet(f"{location}/{first}") if first else None
+
+
+def save_table(rows: DataFrame, location: str) -> DataFrame:
+    """Save ``rows`` in a new folder of ``location``, then name that folder as the saved
+    table. A save that stops before leaves a folder that nobody reads. Returns the table as stored."""
+    spark = rows.sparkSession
+    folder = f"rows-{uuid.uuid4().hex}"
+    rows.write.parquet(f"{location}/{folder}")
+    spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("append").parquet(f"{location}/saved")
+    return spark.read.parquet(f"{location}/{folder}")
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ import duckdb
 TABLES = [
     "payments", "rides", "orgs", "currency", "country", "locations", "vendor_docs",
     "recipients", "ledger_sheet", "oper_metrics", "minute_pass", "app_links",
+    "delivery_log", "lineitem", "events",
 ]
 
 

@@ -62,6 +62,13 @@ CASES = {
     "vendor_revenue_7d": (partners.run_vendor_revenue_7d, lambda: Q.vendor_revenue_7d()),
     "payments_ingest": (ingest.run_payments_ingest, lambda: Q.load("payments_ingest")),
     "rides_ingest": (ingest.run_rides_ingest, lambda: Q.load("rides_ingest")),
+    "ledger_restatement": (ledger.run_ledger_restatement, lambda: Q.ledger_restatement()),
+    "campaign_ride_conversion": (links.run_campaign_ride_conversion, lambda: Q.campaign_ride_conversion()),
+    "partner_reporting_gaps": (partners.run_partner_reporting_gaps, lambda: Q.load("partner_reporting_gaps")),
+    "narrow_tables": (profiling.run_narrow_tables, lambda: Q.narrow_tables(profiling.numeric_columns(profiling.LARGE_TABLES))),
+    "partner_digest_outbox_pending": (digest.run_partner_digest_outbox_pending, lambda: Q.partner_digest_outbox_pending(digest.DIGEST_TEMPLATE)),
+    "vendor_growth_since_start": (partners.run_vendor_growth_since_start, lambda: Q.vendor_growth_since_start()),
+    "city_fine_rate": (fines.run_city_fine_rate, lambda: Q.city_fine_rate()),
     "numeric_type_profile": (
         profiling.run_numeric_type_profile,
         lambda: Q.numeric_type_profile(profiling.integer_columns()),
