@@ -22,8 +22,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetledger.llm.logistic import fit_logistic
-
 #: Buckets of hashed n-grams, lengths of n-grams, and labelled addresses used at most.
 BUCKETS = 1 << 12
 LENGTHS = (3, 4, 5)
@@ -76,20 +74,49 @@ def buckets(host: str, path: str) -> np.ndarray:
     return np.fromiter({crc32(gram.encode()) % BUCKETS for gram in grams}, np.int64)
 
 
-def fit_address_model(labelled: Iterable[tuple[str, str, int]]) -> np.ndarray:
+def fit_address_model(labelled: Iterable[tuple[str, str, int]], penalty: float = 0.05, steps: int = 25) -> np.ndarray:
     """Weights per bucket and a constant, from rows (host, path, 1 to block or 0 to allow).
 
-    As there are fewer rows than buckets, the fit runs on the products of rows.
+    Newton's method, with its linear equations solved by conjugate gradients. An address
+    has a few dozen n-grams, so only those are ever stored.
     """
     rows = sorted(labelled)
-    x = np.zeros((len(rows), BUCKETS))
-    for k, (host, path, _) in enumerate(rows):
-        at = buckets(host, path)
-        x[k, at] = 1 / np.sqrt(len(at))
     y = np.array([label for _, _, label in rows], dtype=float)
-    u, s, basis = np.linalg.svd(x, full_matrices=False) if len(rows) else (x, np.zeros(0), np.zeros((0, BUCKETS)))
-    reduced = fit_logistic((u * s)[:, : len(s)], y, penalty=0.05)
-    return np.append(reduced[:-1] @ basis, reduced[-1])
+    weights = np.zeros(BUCKETS + 1)
+    if len(set(y.tolist())) < 2:
+        weights[-1] = 4.0 * (2.0 * y.mean() - 1.0) if len(y) else 0.0
+        return weights
+    # The last bucket is the constant, which every address has.
+    found = [np.append(buckets(host, path), BUCKETS) for host, path, _ in rows]
+    sizes = np.array([len(at) for at in found])
+    at, row = np.concatenate(found), np.repeat(np.arange(len(rows)), sizes)
+    value = np.where(at == BUCKETS, 1.0, 1 / np.sqrt(np.maximum(sizes - 1, 1))[row])
+    ridge = np.append(np.full(BUCKETS, penalty), 1e-3)
+
+    def per_row(w: np.ndarray) -> np.ndarray:
+        return np.bincount(row, value * w[at], len(rows))
+
+    def per_bucket(r: np.ndarray) -> np.ndarray:
+        return np.bincount(at, value * r[row], BUCKETS + 1)
+
+    for _ in range(steps):
+        p = 1 / (1 + np.exp(-np.clip(per_row(weights), -30, 30)))
+        gradient = per_bucket(p - y) + ridge * weights
+        change, rest = np.zeros_like(weights), gradient.copy()
+        direction, size = rest.copy(), rest @ rest
+        for _ in range(200):
+            if size < 1e-14:
+                break
+            curved = per_bucket(p * (1 - p) * per_row(direction)) + ridge * direction
+            step = size / (direction @ curved)
+            change += step * direction
+            rest -= step * curved
+            size, before = rest @ rest, size
+            direction = rest + size / before * direction
+        weights -= change
+        if np.abs(change).max() < 1e-6:
+            break
+    return weights
 
 
 def judge_pages(
