@@ -1,12 +1,12 @@
 """Differences between versions of a document by invertible Bloom lookup tables.
 
 A text's paragraph digests go into a small table whose cells hold a count and two
-exclusive-ors. Tables of two versions subtract cell by cell, which cancels all common
-paragraphs; peeling cells with a single digest left then recovers those that differ.
-The first table has room for all digests of both versions. Where peeling gets stuck all
-the same, as now and then happens, both are sketched again in larger tables: the digests
-are dealt to groups of a few, each with a table of its own, and a group that fails again
-gets a table twice as large.
+exclusive-ors. This table is the text's fingerprint. Fingerprints of two versions subtract
+cell by cell, which cancels all common paragraphs; peeling cells with a single digest left
+then recovers those that differ. Versions that differ too much for that are sketched again
+in larger tables, with room for all digests of both. Where peeling gets stuck all the same,
+as now and then happens, the digests are dealt to groups of a few, each with a table of its
+own, and a group that fails again gets a table twice as large.
 
 Defined results for unusual rows: a null text counts as an empty one, without
 paragraphs; two empty texts are alike (1.0); repeated paragraphs count once; an empty
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 #: Cells of the fingerprint's table, and of a group's table by attempt; multiples of three.
 CELLS = 12
-GROUP_CELLS = (24, 48, 96, 192)
+GROUP_CELLS = (24, 48, 96, 192, 384, 768, 1536)
 #: Digests of one version in a group, on average.
 GROUP = 6
 #: Rounds of peeling in the first table. It has room to spare, as empty cells take no
@@ -55,7 +55,7 @@ def _cut_long(parts: Column, separator: str, every: int) -> Column:
 
 
 def digests(text: Column) -> Column:
-    """The distinct paragraphs of a text as structs (d, c): a digest and its check value.
+    """The digests of a text's distinct paragraphs.
 
     Paragraphs end at line ends, and long ones are cut after sentences and table cells,
     so that a change in one place leaves most digests as they are. What is still long is
@@ -66,8 +66,12 @@ def digests(text: Column) -> Column:
     blocks = F.flatten(F.transform(pieces, lambda piece: F.when(
         F.length(piece) > BLOCK, F.regexp_extract_all(piece, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0))
     ).otherwise(F.array(piece))))
-    hashes = F.array_distinct(F.transform(F.array_remove(blocks, ""), lambda part: F.xxhash64(part)))
-    return F.transform(hashes, lambda d: F.struct(d.alias("d"), F.xxhash64(d).alias("c")))
+    return F.array_distinct(F.transform(F.array_remove(blocks, ""), lambda part: F.xxhash64(part)))
+
+
+def _checked(digests: str) -> str:
+    """Digests as structs (d, c) with their check values, which also name their cells."""
+    return f"transform({digests}, d -> struct(d AS d, xxhash64(d) AS c))"
 
 
 def _hits(item: str, cells: int) -> str:
@@ -98,30 +102,46 @@ def _recovered(difference: str, cells: int) -> str:
     )
 
 
+def _subtracted(a: str, b: str) -> str:
+    return f"zip_with({a}, {b}, (a, b) -> struct(a.n - b.n AS n, a.d ^ b.d AS d, a.c ^ b.c AS c))"
+
+
 def _compared(a: str, b: str, cells: int) -> str:
-    less = f"zip_with({_sketch(a, cells)}, {_sketch(b, cells)}, (a, b) -> struct(a.n - b.n AS n, a.d ^ b.d AS d, a.c ^ b.c AS c))"
-    return _recovered(less, cells)
+    return _recovered(_subtracted(_sketch(a, cells), _sketch(b, cells)), cells)
 
 
 def differing(a: str, b: str) -> Column:
     """The digests that only one of two columns of `digests` has, from tables per group."""
     groups = f"greatest(size({a}), size({b})) div {GROUP} + 1"
     pair = "g.a", "g.b"
-    # A group whose largest table fails, which takes over a hundred digests in it, is compared as it is.
     attempts = [_compared(*pair, cells) for cells in GROUP_CELLS]
-    plain = "transform(array_union(array_except(g.a, g.b), array_except(g.b, g.a)), x -> x.d)"
+    # A table fails only if digests share all their cells, which the largest make next to impossible.
+    failed = "raise_error('versions: two digests share all cells of the largest table')"
     split = (
-        f"transform(sequence(0, {groups} - 1), k -> struct("
-        f"filter({a}, x -> pmod(x.d, {groups}) = k) AS a, filter({b}, x -> pmod(x.d, {groups}) = k) AS b))"
+        f"transform(sequence(0, {groups} - 1), k -> struct({_checked(f'filter({a}, x -> pmod(x, {groups}) = k)')} AS a,"
+        f" {_checked(f'filter({b}, x -> pmod(x, {groups}) = k)')} AS b))"
     )
-    larger = f"flatten(transform({split}, g -> coalesce({', '.join(attempts)}, {plain})))"
-    return F.expr(larger)
+    return F.expr(f"flatten(transform({split}, g -> coalesce({', '.join(attempts)}, {failed})))")
+
 
+def sketch(digests: str) -> Column:
+    """The table of CELLS cells that a text's fingerprint is made of."""
+    return F.expr(f"transform(array({_checked(digests)}), x -> {_sketch('x', CELLS)})[0]")
 
-def fingerprint(items: str) -> Column:
-    """The table of CELLS cells as hex digits: four for the count, sixteen for the digests, per cell."""
-    cells = _sketch(items, CELLS)
-    return F.expr(f"lower(array_join(transform({cells}, s -> lpad(hex(s.n), 4, '0') || lpad(hex(s.d), 16, '0')), ''))")
+
+def fingerprint(cells: str) -> Column:
+    """A sketch as hex digits: four for the count, sixteen each for digests and check values, per cell."""
+    digits = "lpad(hex(s.n), 4, '0') || lpad(hex(s.d), 16, '0') || lpad(hex(s.c), 16, '0')"
+    return F.expr(f"lower(array_join(transform({cells}, s -> {digits}), ''))")
+
+
+def peeled(a: str, b: str) -> Column:
+    """The digests that only one of two versions has, from their sketches; null if these are too small to tell.
+
+    Each third of a table holds every digest once, so its counts show at once when there are too many.
+    """
+    fewest = f"aggregate(zip_with(slice({a}, 1, {CELLS // 3}), slice({b}, 1, {CELLS // 3}), (a, b) -> abs(a.n - b.n)), 0, (n, m) -> n + m)"
+    return F.expr(f"if({fewest} > {CELLS}, NULL, {_recovered(_subtracted(a, b), CELLS)})")
 
 
 def count_differing(pairs: DataFrame, keys: list[str]) -> DataFrame:
@@ -133,7 +153,7 @@ def count_differing(pairs: DataFrame, keys: list[str]) -> DataFrame:
     so none is removed twice. If `pairs` is partitioned by keys, nothing is shuffled.
     """
     third = "2 * (size(a) + size(b)) + 8"
-    signed = "concat(transform(a, x -> struct(x.d, x.c, 1 AS n)), transform(b, x -> struct(x.d, x.c, -1 AS n)))"
+    signed = "concat(transform(a, d -> struct(d, xxhash64(d) AS c, 1 AS n)), transform(b, d -> struct(d, xxhash64(d) AS c, -1 AS n)))"
     place = "int(pmod(shiftright(c, 20 * {part}), third))"
     cells = (
         pairs.select(*keys, F.expr(third).alias("third"), F.inline(F.expr(signed)))
@@ -163,10 +183,11 @@ def count_differing(pairs: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def compare_versions(rows: DataFrame, keep: list[str], text: str, others: dict[str, str]) -> DataFrame:
-    """The `keep` columns, the text's `fingerprint`, and for each other text column its likeness.
+    """The `keep` columns, the text's `fingerprint`, and for each other text column its likeness and fingerprint.
 
     The likeness is the share of both texts' paragraphs that the other has too, from 0 to 1.
-    `others` maps a text column to the name of its likeness; `<column>_fingerprint` is added too.
+    `others` maps a text column to the name of its likeness; `<column>_fingerprint` is added too,
+    and `<column>_differs`: the recovered digests, where the fingerprints were enough to recover them.
     """
     names = {other: f"{other}_digests" for other in others}
     found = rows.select(
@@ -178,9 +199,12 @@ def compare_versions(rows: DataFrame, keep: list[str], text: str, others: dict[s
         found.withColumn("row_hash", F.xxhash64(*keep)).repartition("row_hash").withColumn("row_copy", F.row_number().over(same))
     )
     keys = ["row_hash", "row_copy"]
+    found = found.withColumns({"own_cells": sketch("own")} | {f"{other}_cells": sketch(name) for other, name in names.items()})
+    found = found.withColumns({f"{other}_differs": peeled("own_cells", f"{other}_cells") for other in others})
     pairs = found.select(*keys, F.inline(F.array(*[
-        F.struct(F.lit(k).alias("other"), F.col("own").alias("a"), F.col(name).alias("b")) for k, name in enumerate(names.values())
-    ])))
+        F.struct(F.lit(k).alias("other"), F.col("own").alias("a"), F.col(name).alias("b"), F.col(f"{other}_differs").isNotNull().alias("known"))
+        for k, (other, name) in enumerate(names.items())
+    ]))).where("NOT known").drop("known")
     counts = count_differing(pairs, [*keys, "other"]).groupBy(*keys).agg(*[
         F.struct(F.count_if(F.col("other") == k).alias("rows"), F.max(F.when(F.col("other") == k, F.col("differing"))).alias("n")).alias(f"count{k}")
         for k in range(len(names))
@@ -189,11 +213,11 @@ def compare_versions(rows: DataFrame, keep: list[str], text: str, others: dict[s
     likeness = []
     for k, (other, name) in enumerate(names.items()):
         total = F.size("own") + F.size(name)
-        # No cell is left of versions without a difference.
-        known = F.when(F.coalesce(F.col(f"count{k}.rows"), F.lit(0)) == 0, 0).otherwise(F.col(f"count{k}.n"))
-        differ = F.coalesce(known, F.size(differing("own", name)))
+        by_fingerprint = F.when(F.col(f"{other}_differs").isNotNull(), F.size(f"{other}_differs"))
+        differ = F.coalesce(by_fingerprint, F.col(f"count{k}.n"), F.size(differing("own", name)))
         likeness.append(F.when(total == 0, 1.0).otherwise(1 - differ / total).alias(others[other]))
     return joined.select(
-        *keep, fingerprint("own").alias("fingerprint"),
-        *[fingerprint(name).alias(f"{other}_fingerprint") for other, name in names.items()], *likeness,
+        *keep, fingerprint("own_cells").alias("fingerprint"),
+        *[fingerprint(f"{other}_cells").alias(f"{other}_fingerprint") for other in others], *likeness,
+        *[f"{other}_differs" for other in others],
     )

@@ -211,6 +211,11 @@ def test_differences_equal_those_of_sets(spark, odd):
         a, b = ({line for line in text.split("\n") if line} for text in (row.text, row.other))
         assert row.near == pytest.approx(1 - len(a ^ b) / (len(a) + len(b)) if a or b else 1.0)
         assert (row.fingerprint == row.other_fingerprint) == (a == b)
+    # Few differences are recovered from the fingerprints themselves.
+    known = [row for row in found if row.other_differs is not None]
+    assert any(row.other_differs for row in known) and len(known) < len(found)
+    for row in known:
+        assert len(row.other_differs) == len({x for x in row.text.split("\n") if x} ^ {x for x in row.other.split("\n") if x})
     digests = documents.select(versions.digests(F.col("text")).alias("a"), versions.digests(F.col("other")).alias("b"), "text", "other")
     for row in digests.select("text", "other", F.size(versions.differing("a", "b")).alias("n")).collect():
         assert row.n == len({x for x in row.text.split("\n") if x} ^ {x for x in row.other.split("\n") if x})
