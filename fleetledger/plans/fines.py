@@ -122,14 +122,29 @@ def latest_known_ride_state(rides: DataFrame, locations: DataFrame, before) -> D
 
 def attach_latest_ride_from_state(fines: DataFrame, rides_since: DataFrame, state: DataFrame) -> DataFrame:
     """:func:`attach_latest_ride` for fines at or after the state's cutoff, where
-    ``rides_since`` holds the rides from the cutoff on: the match is the later of
-    the in-window match and the account's state. The state join is on the account;
-    AQE's skew-join handling splits a busy account's fines across tasks."""
+    ``rides_since`` holds the rides from the cutoff on. A state with a ``month`` column
+    has a cutoff per month, see ``plans.ride_months``.
+
+    A ride since the fine's cutoff is later than the state's, so only fines without one
+    look it up. The others get a key that spreads them: a busy account has recent rides,
+    and its fines never meet in one task."""
     recent = attach_latest_ride(fines, rides_since)
+    missing = F.col("ride").isNull()
+    if "month" in state.columns:
+        # Rides of another month may be there too, with a gap in between that only the state covers.
+        month_start = F.trunc("business_date", "MM").cast("timestamp_ntz") - F.make_dt_interval(hours=F.lit(dates.BUSINESS_OFFSET_HOURS))
+        missing = missing | (F.col("ride.ride_utc") < month_start)
+    keys = {"_account": F.when(missing, F.col("account_id")).otherwise(F.xxhash64("payment_id")), "_missing": missing}
+    known = {"_account": F.col("account_id"), "_missing": F.lit(True)}
+    if "month" in state.columns:
+        keys["_month"] = F.trunc("business_date", "MM")
+        known["_month"] = F.col("month")
+    last = state.select(*[column.alias(name) for name, column in known.items()], F.col("ride").alias("_state_ride"))
     return (
-        recent.join(state.withColumnRenamed("ride", "_state_ride"), "account_id", "left")
-        .withColumn("ride", F.greatest(F.col("ride"), F.col("_state_ride")))
-        .drop("_state_ride")
+        recent.withColumns(keys)
+        .join(last, list(keys), "left")
+        .withColumn("ride", F.greatest("ride", "_state_ride"))
+        .drop("_state_ride", *keys)
     )
 
 
