@@ -15,10 +15,23 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from fleetledger.plans import dashboards, digest, fines, ingest, ledger, links, partners, profiling
+from fleetledger.plans import (
+    dashboards,
+    digest,
+    fines,
+    forecast,
+    ingest,
+    ledger,
+    links,
+    lookups_audit,
+    partners,
+    profiling,
+    riders,
+    settlement,
+)
 from fleetledger.session import build_session
 
-_MODULES = [fines, ledger, partners, digest, ingest, links, dashboards, profiling]
+_MODULES = [fines, ledger, partners, digest, ingest, links, dashboards, profiling, settlement, riders, forecast, lookups_audit]
 
 
 def available_jobs() -> dict:

@@ -352,3 +352,11 @@ def narrow_tables(tables: dict[str, dict[str, str]]) -> str:
             exact = f'coalesce(CAST(TRY_CAST("{c}" AS FLOAT) AS DOUBLE) = "{c}", "{c}" IS NULL)'
             parts.append(load("narrow_column", table=table, column=c, kind=kind, whole=whole, exact=exact))
     return "\nUNION ALL\n".join(parts)
+
+
+def company_month_statement(ds="2025-08-01", de="2025-10-01") -> str:
+    return load("company_month_statement", kpis=partner_kpis(ds, de), report=fine_report(ds, de))
+
+
+def fine_refunds() -> str:
+    return load("fine_refunds", fine_test=fine_test())

@@ -3,7 +3,19 @@ on the sf0.01 tables and on the small copy with nulls, repeats and repeated keys
 
 import pytest
 
-from fleetledger.plans import dashboards, digest, fines, ingest, ledger, links, partners, profiling
+from fleetledger.plans import (
+    dashboards,
+    digest,
+    fines,
+    ingest,
+    ledger,
+    links,
+    lookups_audit,
+    partners,
+    profiling,
+    riders,
+    settlement,
+)
 from fleetledger.plans import sql_text as Q
 from tests.helpers import assert_same, duck_over
 
@@ -69,6 +81,10 @@ CASES = {
     "partner_digest_outbox_pending": (digest.run_partner_digest_outbox_pending, lambda: Q.partner_digest_outbox_pending(digest.DIGEST_TEMPLATE)),
     "vendor_growth_since_start": (partners.run_vendor_growth_since_start, lambda: Q.vendor_growth_since_start()),
     "city_fine_rate": (fines.run_city_fine_rate, lambda: Q.city_fine_rate()),
+    "company_month_statement": (settlement.run_company_month_statement, lambda: Q.company_month_statement()),
+    "fine_refunds": (settlement.run_fine_refunds, lambda: Q.fine_refunds()),
+    "rider_retention": (riders.run_rider_retention, lambda: Q.load("rider_retention")),
+    "unmatched_keys": (lookups_audit.run_unmatched_keys, lambda: Q.load("unmatched_keys")),
     "numeric_type_profile": (
         profiling.run_numeric_type_profile,
         lambda: Q.numeric_type_profile(profiling.integer_columns()),
