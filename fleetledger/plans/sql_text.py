@@ -360,3 +360,7 @@ def company_month_statement(ds="2025-08-01", de="2025-10-01") -> str:
 
 def fine_refunds() -> str:
     return load("fine_refunds", fine_test=fine_test())
+
+
+def company_fine_files(ds="2025-08-01", de="2025-09-01") -> str:
+    return load("company_fine_files", report=fine_report(ds, de))

@@ -82,6 +82,7 @@ CASES = {
     "vendor_growth_since_start": (partners.run_vendor_growth_since_start, lambda: Q.vendor_growth_since_start()),
     "city_fine_rate": (fines.run_city_fine_rate, lambda: Q.city_fine_rate()),
     "company_month_statement": (settlement.run_company_month_statement, lambda: Q.company_month_statement()),
+    "company_fine_files": (settlement.run_company_fine_files, lambda: Q.company_fine_files()),
     "fine_refunds": (settlement.run_fine_refunds, lambda: Q.fine_refunds()),
     "rider_retention": (riders.run_rider_retention, lambda: Q.load("rider_retention")),
     "unmatched_keys": (lookups_audit.run_unmatched_keys, lambda: Q.load("unmatched_keys")),
