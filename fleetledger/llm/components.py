@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The session's `spark.checkpoint.dir`, which all machines see. A local session may do
+    without one and gets a new temporary folder; on a cluster that would lose data."""
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if folder:
+        return folder
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
+    return tempfile.mkdtemp(prefix="checkpoints-")
+
+
 def cut_lineage(rows: DataFrame) -> DataFrame:
     """Rows stored by checkpoint() in the session's shared folder, so that a lost executor
-    costs no recomputation of earlier rounds. Where no folder is set, as in a local
-    session, a new temporary one is used."""
-    spark = rows.sparkSession
-    context = spark.sparkContext
+    costs no recomputation of earlier rounds."""
+    context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="checkpoints-"))
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
     return rows.checkpoint()
 
 

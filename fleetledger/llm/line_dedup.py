@@ -232,7 +232,7 @@ def drop_repeated_lines(documents: DataFrame) -> DataFrame:
     # A blank line gets its number as a mark, so that it is no repeat of another.
     blank = "'\\u0000', i, '\\u0000', line"
     lines = F.expr(f"array_distinct(transform(split(text, '\\n'), (line, i) -> if(line rlike r'{_HAS_WORD}', line, concat({blank}))))")
-    kept = F.filter(lines, lambda line: ~F.array_contains(F.coalesce("lines_gone", F.array().cast("array<long>")), F.xxhash64(line)))
+    kept = F.filter(lines, lambda line: ~F.array_contains(F.coalesce(gone["lines_gone"], F.array().cast("array<long>")), F.xxhash64(line)))
     text = F.regexp_replace(F.array_join(kept, "\n"), "\\x00[0-9]+\\x00", "")
     return joined.select(*[text.alias(name) if name == "text" else documents[name] for name in documents.columns])
 

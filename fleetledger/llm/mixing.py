@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetledger.llm.components import cut_lineage
-from fleetledger.llm.text import read_documents, words
+from fleetledger.llm.text import read_documents, unused_name, words
 
 #: Buckets of hashed words: the model has this many rows, whatever the corpus.
 BUCKETS = 1 << 14
@@ -156,12 +156,12 @@ def mixing_rates(documents: DataFrame, labelled: DataFrame, targets: Mapping[str
 
 def mix(documents: DataFrame, rates: DataFrame) -> DataFrame:
     """The documents, each as often as its `copies` say, with their own columns only."""
-    copies = rates.select(F.col("doc_id").alias("mixing_id"), F.col("copies").alias("mixing_copies"))
-    repeated = documents.join(copies, documents["doc_id"].eqNullSafe(F.col("mixing_id"))).select(
-        *[documents[name] for name in documents.columns],
-        F.explode(F.expr("array_repeat(0, mixing_copies)")).alias("mixing_copy"),
+    copies = rates.select(F.col("doc_id").alias("mixing_id"), "copies")
+    number = unused_name(documents.columns, "mixing_copy")
+    repeated = documents.join(copies, documents["doc_id"].eqNullSafe(copies["mixing_id"])).select(
+        *[documents[name] for name in documents.columns], F.explode(F.array_repeat(F.lit(0), copies["copies"])).alias(number)
     )
-    return repeated.drop("mixing_copy")
+    return repeated.drop(number)
 
 
 def run_mixing(spark: SparkSession, base: str, targets: Mapping[str, float] | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,13 @@ def count_of(text: Column, character_class: str) -> Column:
     return F.regexp_count(text, F.lit(character_class)).cast("long")
 
 
+def unused_name(columns: Collection[str], wish: str) -> str:
+    """`wish`, with underscores after it for as long as a column has that name (in any case)."""
+    while wish.lower() in {name.lower() for name in columns}:
+        wish += "_"
+    return wish
+
+
 def read_documents(spark: SparkSession, base: str) -> DataFrame:
     """The documents table of a folder that holds one Parquet table per name."""
     return spark.read.parquet(f"{base}/documents.parquet")
