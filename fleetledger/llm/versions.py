@@ -4,7 +4,7 @@ A text's paragraph digests go into a small table whose cells hold a count and tw
 exclusive-ors. This table is the text's fingerprint. Fingerprints of two versions subtract
 cell by cell, which cancels all common paragraphs; peeling cells with a single digest left
 then recovers those that differ. Versions that differ too much for that are sketched again
-in larger tables, with room for all digests of both. Where peeling gets stuck all the same,
+in a larger table, with room for all digests of both. Where peeling gets stuck all the same,
 as now and then happens, the digests are dealt to groups of a few, each with a table of its
 own, and a group that fails again gets a table twice as large.
 
@@ -15,7 +15,7 @@ table gives an empty result.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Cells of the fingerprint's table, and of a group's table by attempt; multiples of three.
@@ -23,9 +23,8 @@ CELLS = 12
 GROUP_CELLS = (24, 48, 96, 192, 384, 768, 1536)
 #: Digests of one version in a group, on average.
 GROUP = 6
-#: Rounds of peeling in the first table. It has room to spare, as empty cells take no
-#: memory, so that almost no digest is left after them.
-ROUNDS = 5
+#: Cells of the table for versions that differ too much for their fingerprints. Empty cells take no memory.
+SPARSE_CELLS = 2**40
 #: Longer paragraphs are cut up, on average after so many words, or characters where words are long.
 LONG, CUT_WORDS, CUT_LETTERS = 160, 8, 64
 #: Text that repeats itself may have no such place for long, and is cut after so many characters.
@@ -144,43 +143,26 @@ def peeled(a: str, b: str) -> Column:
     return F.expr(f"if({fewest} > {CELLS}, NULL, {_recovered(_subtracted(a, b), CELLS)})")
 
 
-def count_differing(pairs: DataFrame, keys: list[str]) -> DataFrame:
-    """(keys, differing): how many digests only one side has; null if peeling got stuck.
+def count_differing(a: str, b: str) -> Column:
+    """How many digests only one of two columns of `digests` has; null if some can't be recovered.
 
-    `pairs` has the keys and two columns of `digests`, `a` and `b`. The cells of all
-    tables are rows, and subtracting, peeling and removing are sums and exclusive-ors
-    over them. A round peels one third of each table, where a digest has one cell only,
-    so none is removed twice. If `pairs` is partitioned by keys, nothing is shuffled.
+    The table has so many cells that hardly two digests share one, and holds only those in
+    use: the digests are sorted by cell, and each cell is summed up as it passes by. So time
+    and memory follow the number of digests, and no row leaves its task.
     """
-    third = "2 * (size(a) + size(b)) + 8"
-    signed = "concat(transform(a, d -> struct(d, xxhash64(d) AS c, 1 AS n)), transform(b, d -> struct(d, xxhash64(d) AS c, -1 AS n)))"
-    place = "int(pmod(shiftright(c, 20 * {part}), third))"
-    cells = (
-        pairs.select(*keys, F.expr(third).alias("third"), F.inline(F.expr(signed)))
-        .select(*keys, "third", "d", "c", "n", F.explode(F.array(F.lit(0), F.lit(1), F.lit(2))).alias("part"))
-        .select(*keys, "third", "part", F.expr(place.format(part="part")).alias("cell"), "d", "c", "n")
+    signed = "transform({side}, d -> struct(pmod(xxhash64(d), {cells}L) AS cell, {n} AS n, d AS d, xxhash64(d) AS c))"
+    items = ", ".join(signed.format(side=side, cells=SPARSE_CELLS, n=n) for side, n in ((a, 1), (b, -1)))
+    pure = "(abs(s.n) = 1 AND xxhash64(s.d) = s.c)"
+    found = f"s.found + int({pure})"
+    stuck = f"(s.stuck OR (NOT {pure} AND (s.n != 0 OR s.d != 0)))"
+    return F.expr(
+        f"aggregate(sort_array(concat({items})), struct(-1L AS cell, 0 AS n, 0L AS d, 0L AS c, 0 AS found, false AS stuck),"
+        " (s, x) -> if(x.cell = s.cell,"
+        " struct(s.cell AS cell, s.n + x.n AS n, s.d ^ x.d AS d, s.c ^ x.c AS c, s.found AS found, s.stuck AS stuck),"
+        f" struct(x.cell AS cell, x.n AS n, x.d AS d, x.c AS c, {found} AS found, {stuck} AS stuck)),"
+        f" s -> if({stuck}, NULL, {found}))"
     )
 
-    def summed(rows: DataFrame) -> DataFrame:
-        sums = rows.groupBy(*keys, "third", "part", "cell").agg(
-            F.bit_xor("d").alias("d"), F.bit_xor("c").alias("c"), F.sum("n").alias("n")
-        )
-        return sums.where("n != 0 OR d != 0")
-
-    cells = summed(cells)
-    for step in range(ROUNDS):
-        now = step % 3
-        # A digest on its own moves to part 3, where they are counted, and leaves its other cells.
-        leaves = [
-            f"struct({part} AS part, {place.format(part=part)} AS cell, d AS d, c AS c, -n AS n)" for part in range(3) if part != now
-        ]
-        peeled = f"array(struct(3 AS part, 0 AS cell, 0L AS d, 0L AS c, 1L AS n), {', '.join(leaves)})"
-        stays = "array(struct(part AS part, cell AS cell, d AS d, c AS c, n AS n))"
-        moved = F.expr(f"if(part = {now} AND abs(n) = 1 AND xxhash64(d) = c, {peeled}, {stays})")
-        cells = summed(cells.select(*keys, "third", F.inline(moved)))
-    left = F.count_if(F.col("part") < 3)
-    return cells.groupBy(*keys).agg(F.when(left == 0, F.coalesce(F.sum("n"), F.lit(0))).alias("differing"))
-
 
 def compare_versions(rows: DataFrame, keep: list[str], text: str, others: dict[str, str]) -> DataFrame:
     """The `keep` columns, the text's `fingerprint`, and for each other text column its likeness and fingerprint.
@@ -193,30 +175,15 @@ def compare_versions(rows: DataFrame, keep: list[str], text: str, others: dict[s
     found = rows.select(
         *keep, digests(F.col(text)).alias("own"), *[digests(F.col(other)).alias(name) for other, name in names.items()]
     )
-    # Rows are told apart by a hash and their number under it, so ids may be null or repeated.
-    same = Window.partitionBy("row_hash").orderBy(*keep)
-    found = (
-        found.withColumn("row_hash", F.xxhash64(*keep)).repartition("row_hash").withColumn("row_copy", F.row_number().over(same))
-    )
-    keys = ["row_hash", "row_copy"]
     found = found.withColumns({"own_cells": sketch("own")} | {f"{other}_cells": sketch(name) for other, name in names.items()})
     found = found.withColumns({f"{other}_differs": peeled("own_cells", f"{other}_cells") for other in others})
-    pairs = found.select(*keys, F.inline(F.array(*[
-        F.struct(F.lit(k).alias("other"), F.col("own").alias("a"), F.col(name).alias("b"), F.col(f"{other}_differs").isNotNull().alias("known"))
-        for k, (other, name) in enumerate(names.items())
-    ]))).where("NOT known").drop("known")
-    counts = count_differing(pairs, [*keys, "other"]).groupBy(*keys).agg(*[
-        F.struct(F.count_if(F.col("other") == k).alias("rows"), F.max(F.when(F.col("other") == k, F.col("differing"))).alias("n")).alias(f"count{k}")
-        for k in range(len(names))
-    ])
-    joined = found.join(counts, keys, "left")
     likeness = []
-    for k, (other, name) in enumerate(names.items()):
+    for other, name in names.items():
         total = F.size("own") + F.size(name)
         by_fingerprint = F.when(F.col(f"{other}_differs").isNotNull(), F.size(f"{other}_differs"))
-        differ = F.coalesce(by_fingerprint, F.col(f"count{k}.n"), F.size(differing("own", name)))
+        differ = F.coalesce(by_fingerprint, count_differing("own", name), F.size(differing("own", name)))
         likeness.append(F.when(total == 0, 1.0).otherwise(1 - differ / total).alias(others[other]))
-    return joined.select(
+    return found.select(
         *keep, fingerprint("own_cells").alias("fingerprint"),
         *[fingerprint(f"{other}_cells").alias(f"{other}_fingerprint") for other in others], *likeness,
         *[f"{other}_differs" for other in others],

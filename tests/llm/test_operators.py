@@ -232,3 +232,14 @@ def test_an_edit_leaves_most_digests_of_a_long_paragraph(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string, other string")
     found = versions.compare_versions(documents, ["doc_id"], "text", {"other": "near"}).collect()
     assert len(found) == 3 and all(0.6 < row.near < 1 for row in found), found
+
+
+def test_versions_without_a_common_paragraph_are_compared_within_their_rows(spark):
+    # Texts made up for the test: 40 lines each, of which none, half and all are common.
+    lines = {name: "\n".join(f"line {i}" for i in range(start, start + 40)) for name, start in (("a", 0), ("b", 20), ("c", 90))}
+    rows = spark.createDataFrame([(k, lines["a"], lines[k]) for k in "abc"], "id string, text string, other string")
+    found = versions.compare_versions(rows, ["id"], "text", {"other": "near"})
+    assert {r["id"]: r["near"] for r in found.collect()} == {"a": 1.0, "b": 0.5, "c": 0.0}
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    pairs = rows.select("id", versions.digests(F.col("text")).alias("x"), versions.digests(F.col("other")).alias("y"))
+    assert {r[0]: r[1] for r in pairs.select("id", versions.count_differing("x", "y")).collect()} == {"a": 0, "b": 40, "c": 80}
